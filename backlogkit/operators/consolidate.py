@@ -25,19 +25,21 @@ def _mode(col: Column) -> Column:
     return F.mode(col, deterministic=True)
 
 
-#: Order column → aggregate over its lines.
-ORDER_AGGREGATES: dict[str, Column] = {
-    "opened_at": F.min("opened_at"),
-    "closed_at": F.max("closed_at"),
-    "status": status_from_rank(F.min(status_rank(F.col("status")))),
-    "maint_type": _mode(F.col("maint_type")),
-    "equipment": F.coalesce(_mode(F.nullif(F.col("equipment"), F.lit(""))), F.lit(EQUIPMENT_NOT_GIVEN)),
-    "has_requisition": F.coalesce(F.bool_or(F.col("requisition") != ""), F.lit(False)),
-    "hold_reason": F.coalesce(_mode(F.nullif(F.col("hold_reason"), F.lit(""))), F.lit("")),
-    "sources": F.array_join(F.array_sort(F.collect_set("source")), ", "),
-    "hold_start": F.min("hold_start"),
-    "hold_end": F.max("hold_end"),
-}
+def order_aggregates() -> dict[str, Column]:
+    """Order column → aggregate over its lines."""
+    return {
+        "opened_at": F.min("opened_at"),
+        "closed_at": F.max("closed_at"),
+        "status": status_from_rank(F.min(status_rank(F.col("status")))),
+        "maint_type": _mode(F.col("maint_type")),
+        "equipment": F.coalesce(_mode(F.nullif(F.col("equipment"), F.lit(""))), F.lit(EQUIPMENT_NOT_GIVEN)),
+        "has_requisition": F.coalesce(F.bool_or(F.col("requisition") != ""), F.lit(False)),
+        "hold_reason": F.coalesce(_mode(F.nullif(F.col("hold_reason"), F.lit(""))), F.lit("")),
+        "sources": F.array_join(F.array_sort(F.collect_set("source")), ", "),
+        "hold_start": F.min("hold_start"),
+        "hold_end": F.max("hold_end"),
+    }
+
 
 ORDER_COLUMNS = [
     "office", "order_id", "opened_at", "closed_at", "status", "maint_type", "equipment",
@@ -48,8 +50,9 @@ ORDER_COLUMNS = [
 
 def aggregate_orders(lines: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Group lines per (``by``, office, order_id) computing only ``columns``."""
+    aggs = order_aggregates()
     return (lines.groupBy(*by, *ORDER_KEY)
-            .agg(*[ORDER_AGGREGATES[c].alias(c) for c in columns]))
+            .agg(*[aggs[c].alias(c) for c in columns]))
 
 
 def with_closure_months(orders: DataFrame) -> DataFrame:
@@ -66,5 +69,5 @@ def with_closure_months(orders: DataFrame) -> DataFrame:
 
 def consolidate_orders(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The work-order table: every aggregate plus closure months."""
-    orders = aggregate_orders(lines, list(ORDER_AGGREGATES), by)
+    orders = aggregate_orders(lines, list(order_aggregates()), by)
     return with_closure_months(orders).select(*by, *ORDER_COLUMNS)

@@ -13,7 +13,9 @@ DETAIL_COLUMNS = [
     "hold_reason", "hold_start", "hold_end", "sources",
 ]
 
-DISPLAY_ORDER = [F.col("client").asc(), F.col("opened_at").asc(), F.col("order_id").asc()]
+def display_order() -> list:
+    """Detail rows sort by client, then opening time, then order id."""
+    return [F.col("client").asc(), F.col("opened_at").asc(), F.col("order_id").asc()]
 
 
 def detail_rows(backlog: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def detail_rows(backlog: DataFrame) -> DataFrame:
 
 def order_details(backlog: DataFrame) -> DataFrame:
     """Display rank by client, opening time (as a time, not text) and order id."""
-    return ordered_rank(backlog.select("client", "order_id", "opened_at"), DISPLAY_ORDER) \
+    return ordered_rank(backlog.select("client", "order_id", "opened_at"), display_order()) \
         .select("rank", "client", "order_id", "opened_at")
 
 
@@ -58,4 +60,4 @@ def localize(ranked: DataFrame, dim: str) -> DataFrame:
 def drill_details(backlog: DataFrame, shown: DataFrame, dim: str) -> DataFrame:
     """Detail rows behind the shown groups, ranked in display order."""
     rows = detail_rows(drill_through(backlog, shown, dim))
-    return ordered_rank(rows, DISPLAY_ORDER).select("rank", *DETAIL_COLUMNS)
+    return ordered_rank(rows, display_order()).select("rank", *DETAIL_COLUMNS)

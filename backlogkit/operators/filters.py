@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlogkit.operators.backlog import hold_tag_of
 from backlogkit.params import FacetFilters
 
-#: Facet name → how its value is read from an order row.
-FACETS = {
-    "client": F.col("client"),
-    "maint_type": F.col("maint_type"),
-    "equipment": F.col("equipment"),
-    "hold_tag": hold_tag_of(F.col("hold_reason")),
-}
+def facets() -> dict[str, Column]:
+    """Facet name → how its value is read from an order row."""
+    return {
+        "client": F.col("client"),
+        "maint_type": F.col("maint_type"),
+        "equipment": F.col("equipment"),
+        "hold_tag": hold_tag_of(F.col("hold_reason")),
+    }
 
 
 def facet_values(period_orders: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def facet_values(period_orders: DataFrame) -> DataFrame:
     orders contribute values.
     """
     pairs = F.array(*[F.struct(F.lit(name).alias("facet"), value.cast("string").alias("value"))
-                      for name, value in FACETS.items()])
+                      for name, value in facets().items()])
     return period_orders.select(F.inline(pairs)).distinct()
 
 
@@ -38,7 +39,7 @@ def filter_facets(backlog: DataFrame, filters: FacetFilters) -> DataFrame:
         if selection is None:
             continue
         values = sorted(set(selection))
-        out = out.where(FACETS[facet].isin(values) if values else F.lit(False))
+        out = out.where(facets()[facet].isin(values) if values else F.lit(False))
     return out
 
 
@@ -58,7 +59,7 @@ def apply_filters(backlog: DataFrame, filters: FacetFilters) -> DataFrame:
     return filter_requisition(out, filters.only_requisition)
 
 
-def filter_summary(backlog: DataFrame, facets: DataFrame, filters: FacetFilters) -> DataFrame:
+def filter_summary(backlog: DataFrame, values: DataFrame, filters: FacetFilters) -> DataFrame:
     """Valid selected values per facet, and the number of rows passing every filter."""
     counts = []
     for facet, name in (("client", "clients"), ("maint_type", "types"),
@@ -69,17 +70,17 @@ def filter_summary(backlog: DataFrame, facets: DataFrame, filters: FacetFilters)
             cond = cond & F.col("value").isin(sorted(set(selection))) if selection else F.lit(False)
         counts.append(F.count_if(cond).cast("bigint").alias(name))
     rows = apply_filters(backlog, filters).agg(F.count("*")).scalar()
-    return facets.agg(*counts).withColumn("rows", rows.cast("bigint"))
+    return values.agg(*counts).withColumn("rows", rows.cast("bigint"))
 
 
-def search_facets(facets: DataFrame, facet: str, q: str) -> DataFrame:
+def search_facets(values: DataFrame, facet: str, q: str) -> DataFrame:
     """Values of ``facet`` containing ``q`` literally, ignoring case but not accents."""
-    return (facets.where((F.col("facet") == facet) & F.lower("value").contains(q.lower()))
+    return (values.where((F.col("facet") == facet) & F.lower("value").contains(q.lower()))
             .select("facet", F.lit(q).alias("q"), "value"))
 
 
-def facet_selection(facets: DataFrame, facet: str, selection: list[str]) -> DataFrame:
+def facet_selection(values: DataFrame, facet: str, selection: list[str]) -> DataFrame:
     """Available values of ``facet`` with whether the saved selection holds them."""
     selected = F.col("value").isin(sorted(set(selection))) if selection else F.lit(False)
-    return (facets.where(F.col("facet") == facet)
+    return (values.where(F.col("facet") == facet)
             .select("value", selected.alias("selected"), (~selected).alias("inverted")))
