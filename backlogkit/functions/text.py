@@ -101,7 +101,9 @@ def office_key_sql(value_sql: str) -> str:
 
 
 def clean_equipment_sql(value_sql: str) -> str:
-    cut = f"regexp_replace(coalesce({value_sql}, ''), {sql_string('(?s)' + WS_REGEX + '*[(].*$')}, '')"
+    # Everything before the first '(' with the white space before it trimmed:
+    # the same as cutting "white space, '(' and the rest" and trimming.
+    cut = f"substring_index(coalesce({value_sql}, ''), '(', 1)"
     s = f"upper({ascii_fold_sql(trim_ws_sql(cut))})"
     s = f"regexp_replace({s}, {sql_string(WS_REGEX + '+')}, ' ')"
     return trim_ws_sql(s)

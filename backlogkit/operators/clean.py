@@ -18,6 +18,7 @@ from backlogkit.functions import (
     with_parsed_times,
 )
 from backlogkit.functions.status import CANCELLED
+from backlogkit.session import spread_thin_input
 
 #: Typed time column → landed text column.
 TIME_COLUMNS = {
@@ -85,14 +86,14 @@ def scrub_hold_dates(lines: DataFrame) -> DataFrame:
 
 def normalize_timestamps(lines: DataFrame) -> DataFrame:
     """row_key with the four times read from their mixed text forms."""
-    return with_parsed_times(lines.select("row_key", *TIME_COLUMNS.values()), TIME_COLUMNS) \
+    return with_parsed_times(spread_thin_input(lines.select("row_key", *TIME_COLUMNS.values())), TIME_COLUMNS) \
         .select("row_key", *TIME_COLUMNS)
 
 
 def clean_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Every non-cancelled line, cleaned. ``keep`` carries extra columns (e.g. batch_id)."""
     status = classify_status(F.col("situacao"))
-    projected = lines.select(
+    projected = spread_thin_input(lines).select(
         *keep,
         "row_key",
         "source",

@@ -38,3 +38,16 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores.
+
+    Line cleaning is CPU-bound (text folding, time parsing). A large input
+    already arrives in many splits and passes through untouched; a thin one
+    (one big row group, say) is round-robin repartitioned so every core works.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
