@@ -18,6 +18,7 @@ from backlogkit.functions import (
     with_parsed_times,
 )
 from backlogkit.functions.status import CANCELLED
+from backlogkit.functions.text import WHITESPACE_CHARS
 from backlogkit.session import spread_thin_input
 
 #: Typed time column → landed text column.
@@ -28,6 +29,50 @@ TIME_COLUMNS = {
     "hold_end": "fim_pendencia",
 }
 
+# Reference SQL (DuckDB, input tables as views) for the per-line rules.
+_WS = "'" + WHITESPACE_CHARS.replace("'", "''") + "'"
+
+_STATUS_CASE = """CASE WHEN contains(u, 'FECHAD') OR contains(u, 'CONCLU') OR contains(u, 'ENCERR')
+                 OR contains(u, 'FINALIZ') OR contains(u, 'RESOLV') THEN 'FECHADA'
+            WHEN contains(u, 'ABERT') THEN 'ABERTA'
+            WHEN contains(u, 'PENDEN') THEN 'PENDENTE'
+            WHEN contains(u, 'CANCELAD') THEN 'CANCELADA'
+            ELSE 'OUTROS' END"""
+
+CLASSIFY_STATUS_SQL = f"""
+SELECT situacao, {_STATUS_CASE} AS status
+FROM (SELECT DISTINCT situacao, upper(coalesce(situacao, '')) AS u FROM order_lines)
+"""
+
+DROP_CANCELLED_SQL = f"""
+SELECT row_key, status
+FROM (SELECT row_key, {_STATUS_CASE} AS status
+      FROM (SELECT row_key, upper(coalesce(situacao, '')) AS u FROM order_lines))
+WHERE status <> 'CANCELADA'
+"""
+
+SCRUB_NULL_TOKENS_SQL = f"""
+SELECT row_key,
+       CASE WHEN s IS NULL OR s IN ('None', 'none', 'NULL', 'null', 'NaN', 'nan') THEN '' ELSE s END AS hold_start_text,
+       CASE WHEN e IS NULL OR e IN ('None', 'none', 'NULL', 'null', 'NaN', 'nan') THEN '' ELSE e END AS hold_end_text
+FROM (SELECT row_key, trim(inicio_pendencia, {_WS}) AS s, trim(fim_pendencia, {_WS}) AS e FROM order_lines)
+"""
+
+FILL_ORDER_ID_SQL = f"""
+SELECT row_key,
+       coalesce(nullif(trim(os, {_WS}), ''), nullif(trim(requisicao, {_WS}), ''), 'ID_' || row_key) AS order_id
+FROM order_lines
+"""
+
+FILL_DEFAULTS_SQL = f"""
+SELECT row_key,
+       coalesce(nullif(trim(oficina, {_WS}), ''), 'NÃO INFORMADA') AS office,
+       coalesce(nullif(trim(upper(tipomanutencao), {_WS}), ''), 'NÃO INFORMADA') AS maint_type,
+       coalesce(trim(requisicao, {_WS}), '') AS requisition,
+       coalesce(trim(pendencia, {_WS}), '') AS hold_reason
+FROM order_lines
+"""
+
 CLEAN_COLUMNS = [
     "row_key", "source", "office", "order_id", "status_raw", "status", "maint_type",
     "equipment", "requisition", "hold_reason", "opened_at", "closed_at", "hold_start", "hold_end",
