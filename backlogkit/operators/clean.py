@@ -29,7 +29,7 @@ TIME_COLUMNS = {
     "hold_end": "fim_pendencia",
 }
 
-# Reference SQL (DuckDB, input tables as views) for the per-line rules.
+# Equivalent DuckDB SQL (input tables as views) for the per-line rules.
 _WS = "'" + WHITESPACE_CHARS.replace("'", "''") + "'"
 
 _STATUS_CASE = """CASE WHEN contains(u, 'FECHAD') OR contains(u, 'CONCLU') OR contains(u, 'ENCERR')
