@@ -1,4 +1,7 @@
-"""Column functions: time parsing, folding, status rules, labels."""
+"""Column functions: time parsing, folding, status rules, labels.
+
+Office names, equipment texts and times below are made up for the test.
+"""
 
 from __future__ import annotations
 
