@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from backlogkit.config import EQUIPMENT_NOT_GIVEN
-from backlogkit.functions import br_month
+from backlogkit.functions import br_month, trim_ws
 from backlogkit.operators.ordering import ordered_rank, top_rows
 from backlogkit.params import ReportPeriod
 
@@ -35,7 +35,7 @@ def with_share(groups: DataFrame, measure: str = "orders") -> DataFrame:
 
 def equipment_value() -> Column:
     """Equipment with blank read as the placeholder."""
-    return F.when(F.trim(F.col("equipment")) == "", F.lit(EQUIPMENT_NOT_GIVEN)).otherwise(F.col("equipment"))
+    return F.when(trim_ws(F.col("equipment")) == "", F.lit(EQUIPMENT_NOT_GIVEN)).otherwise(F.col("equipment"))
 
 
 def held(backlog: DataFrame) -> DataFrame:
