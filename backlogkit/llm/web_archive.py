@@ -145,9 +145,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                            F.col("refers").cast("long").alias("refers_to"))
     responses = found.where("record_type = 'response' and page_id is not null").groupBy(F.col("page_id").alias("source_id")) \
         .agg(F.max(F.struct("length", "digest")).alias("source"))
-    return found.join(responses, F.col("refers_to") == F.col("source_id"), "left").select(
-        "page_id", F.coalesce("source.length", "length").alias("payload_bytes"),
-        F.coalesce("source.digest", "digest").alias("payload_digest"), "record_type", "refers_to")
+    columns = ["page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type",
+               "refers_to"]
+    again = found.where("refers_to is not null").drop("length", "digest") \
+        .join(responses, F.col("refers_to") == F.col("source_id"), "left").select("*", "source.*")
+    return found.where("refers_to is null").select(*columns).union(again.select(*columns))
 
 
 def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
