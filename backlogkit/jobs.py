@@ -33,7 +33,7 @@ from backlogkit.params import FacetFilters, ReportPeriod
 from backlogkit.plans import backlog_build as bb
 from backlogkit.plans import dashboard as db
 from backlogkit.plans import snapshots as sn
-from backlogkit.session import new_run_dir
+from backlogkit.session import new_run_dir, stored
 from backlogkit.sources import payloads as pl
 from backlogkit.sources.dimensions import allowlist_keys, client_entries, first_mapping_wins
 from backlogkit.sources.tables import read_table
@@ -68,6 +68,11 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_payloads")
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a written table of this run."""
+    return stored(df, f"{new_run_dir(df.sparkSession, name)}/{name}")
+
+
 # ---------------------------------------------------------------- whole jobs
 
 def build_backlog(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
@@ -88,9 +93,17 @@ def backlog_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.kpis(_backlog(spark, tables_dir), STANDARD_PERIOD)
 
 
-def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filtered_dashboard(spark: SparkSession, tables_dir: str, filters: FacetFilters = STANDARD_FILTERS) -> DataFrame:
+    """Publish every report and the KPI record over the backlog rows that pass the dashboard filters."""
+    backlog = stored(fl.apply_filters(_backlog(spark, tables_dir), filters),
+                     f"{new_run_dir(spark, 'filtered')}/backlog")
+    return db.publish(backlog, STANDARD_PERIOD, new_run_dir(spark, "filtered-dashboard")).rows
+
+
+def refresh_snapshot(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Lines of the snapshot on view. Refreshes that share a ``store`` folder keep an earlier snapshot on view."""
     return sn.refresh_snapshot(_payloads(spark, tables_dir), read_table(spark, tables_dir, "expected_feeds"),
-                               new_run_dir(spark, "refresh")).lines
+                               store or new_run_dir(spark, "refresh")).lines
 
 
 def kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,12 +127,12 @@ def ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pl.load_audit(pl.classify_attempts(_payloads(spark, tables_dir)))
+    return sn.audited(_payloads(spark, tables_dir), new_run_dir(spark, "audit"))[1]
 
 
 def complete_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    audit = pl.load_audit(pl.classify_attempts(_payloads(spark, tables_dir)))
-    return sn.complete_snapshot(audit, read_table(spark, tables_dir, "expected_feeds"))
+    _, audit = sn.audited(_payloads(spark, tables_dir), new_run_dir(spark, "audit"))
+    return _kept(sn.complete_snapshot(audit, read_table(spark, tables_dir, "expected_feeds")), "complete_snapshot")
 
 
 def column_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,13 +146,13 @@ def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the served batch with each feed's headers bound to the eleven roles."""
-    recs = sn.served_records(spark, _payloads(spark, tables_dir),
+    recs = sn.served_records(_payloads(spark, tables_dir),
                              read_table(spark, tables_dir, "expected_feeds"), new_run_dir(spark, "conform"))
     return sn.snapshot_lines(recs.drop("row_key"))
 
 
 def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = sn.served_records(spark, _payloads(spark, tables_dir),
+    recs = sn.served_records(_payloads(spark, tables_dir),
                              read_table(spark, tables_dir, "expected_feeds"), new_run_dir(spark, "union"))
     return sn.union_sources(recs)
 
@@ -182,7 +195,7 @@ def scan_extract_window(spark: SparkSession, tables_dir: str,
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.clean_lines(_lines(spark, tables_dir))
+    return _kept(cl.clean_lines(_lines(spark, tables_dir)), "clean_lines")
 
 
 def classify_status_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +254,7 @@ def allowlisted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stages(spark, tables_dir).orders
+    return _kept(_stages(spark, tables_dir).orders, "work_orders")
 
 
 def _order_columns(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
@@ -289,7 +302,8 @@ def attach_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def earliest_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stages(spark, tables_dir).client_orders.select("client", "order_id", "office", "opened_at", "status")
+    return _kept(_stages(spark, tables_dir).client_orders, "client_orders") \
+        .select("client", "order_id", "office", "opened_at", "status")
 
 
 def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,13 +351,21 @@ def elapsed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def held_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backlog rows with a named hold; every row when none has one."""
-    backlog = _backlog(spark, tables_dir)
-    any_held = rp.held(backlog).agg(F.count("*") > 0).scalar()
-    return backlog.where((F.col("hold_reason") != "") | ~any_held).select(
+    return rp.held_or_all(_backlog(spark, tables_dir)).select(
         "client", "order_id", "hold_reason", "hold_start",
         F.col("hold_start").isNotNull().alias("has_start"))
 
 
+def hold_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail rows behind the hold reports, ranked in display order."""
+    return dt_ops.ranked_details(rp.held_or_all(_backlog(spark, tables_dir)))
+
+
+def equipment_choices(spark: SparkSession, tables_dir: str, filters: FacetFilters = STANDARD_FILTERS) -> DataFrame:
+    """The equipment values selectable inside the equipment report: those left after all dashboard filters."""
+    return fl.equipment_choices(fl.apply_filters(_backlog(spark, tables_dir), filters))
+
+
 def multi_client_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.multi_client_orders(_backlog(spark, tables_dir))
 
@@ -444,7 +466,7 @@ def order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drill_through(spark: SparkSession, tables_dir: str, n: int = TOP_TYPES[0]) -> DataFrame:
     backlog = _backlog(spark, tables_dir)
-    shown = rp.backlog_by(backlog, "maint_type", n)
+    shown = rp.backlog_by(backlog, "maint_type", min(n, TOP_TYPES[1]))
     return dt_ops.drill_through(backlog, shown, "maint_type").select("client", "order_id", "maint_type")
 
 
@@ -466,7 +488,7 @@ def localize_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_drill_details(spark: SparkSession, tables_dir: str, n: int = TOP_CLIENTS[0]) -> DataFrame:
     backlog = _backlog(spark, tables_dir)
-    return dt_ops.drill_details(backlog, rp.backlog_by(backlog, "client", n), "client")
+    return dt_ops.drill_details(backlog, rp.backlog_by(backlog, "client", min(n, TOP_CLIENTS[1])), "client")
 
 
 # ---------------------------------------------------------------- streams
@@ -476,7 +498,7 @@ def store_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     from backlogkit.streaming import refresh as st
 
     folder = new_run_dir(spark, "landing")
-    stream = st.payload_stream(spark, tables_dir, file_pattern="feed_payloads.parquet")
+    stream = st.payload_stream(spark, f"{tables_dir}/feed_payloads.parquet")
     st.store_payloads(stream, f"{folder}/payloads", f"{folder}/checkpoint", available_now=True) \
         .awaitTermination()
     return spark.read.parquet(f"{folder}/payloads").select(*st.PAYLOAD_COLUMNS)
@@ -487,7 +509,7 @@ def refresh_backlog(spark: SparkSession, tables_dir: str, period: ReportPeriod =
     from backlogkit.streaming import refresh as st
 
     folder = new_run_dir(spark, "refresh-stream")
-    stream = st.payload_stream(spark, tables_dir, file_pattern="feed_payloads.parquet")
+    stream = st.payload_stream(spark, f"{tables_dir}/feed_payloads.parquet")
     st.refresh_backlog(stream, folder, read_table(spark, tables_dir, "expected_feeds"),
                        read_table(spark, tables_dir, "office_allowlist"),
                        read_table(spark, tables_dir, "client_map"), period, available_now=True) \

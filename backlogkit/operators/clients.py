@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from backlogkit.functions import office_key
-from backlogkit.session import small_side
 
 
 def with_office_key(df: DataFrame) -> DataFrame:
@@ -20,14 +19,14 @@ def with_office_key(df: DataFrame) -> DataFrame:
 def allowlisted_lines(clean: DataFrame, allow_keys: DataFrame) -> DataFrame:
     """Clean lines whose office key is on the allowlist (strict: an empty list passes nothing).
 
-    The allowlist is a configuration dimension, broadcast once its size is checked.
+    The allowlist is a small table; Spark picks the join from its size.
     """
-    return with_office_key(clean).join(small_side(allow_keys), "office_key", "left_semi")
+    return with_office_key(clean).join(allow_keys, "office_key", "left_semi")
 
 
 def attach_client(orders: DataFrame, first_map: DataFrame) -> DataFrame:
     """Orders with the client of their office key; orders of unmapped offices drop out."""
-    mapping = small_side(first_map.select("office_key", "client"))
+    mapping = first_map.select("office_key", "client")
     return with_office_key(orders).join(mapping, "office_key", "inner").drop("office_key")
 
 

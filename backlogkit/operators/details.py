@@ -39,9 +39,8 @@ def drill_through(backlog: DataFrame, shown: DataFrame, dim: str) -> DataFrame:
 
 def drill_month_range(backlog: DataFrame, months: DataFrame) -> DataFrame:
     """Backlog rows opened between the first and last month a monthly report shows."""
-    lo = months.agg(F.min("month")).scalar()
-    hi = months.agg(F.max("month")).scalar()
-    return backlog.where((F.col("opened_month") >= lo) & (F.col("opened_month") <= hi))
+    shown = months.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
+    return backlog.where(F.col("opened_month").between(shown["first"], shown["last"]))
 
 
 def highlight(ranked: DataFrame, dim: str, chosen: str, only: bool) -> DataFrame:
@@ -57,7 +56,11 @@ def localize(ranked: DataFrame, dim: str) -> DataFrame:
                          br_percent(F.col("share"), 1).alias("share_label"))
 
 
+def ranked_details(backlog: DataFrame) -> DataFrame:
+    """Detail rows with their rank in display order."""
+    return ordered_rank(detail_rows(backlog), display_order()).select("rank", *DETAIL_COLUMNS)
+
+
 def drill_details(backlog: DataFrame, shown: DataFrame, dim: str) -> DataFrame:
     """Detail rows behind the shown groups, ranked in display order."""
-    rows = detail_rows(drill_through(backlog, shown, dim))
-    return ordered_rank(rows, display_order()).select("rank", *DETAIL_COLUMNS)
+    return ranked_details(drill_through(backlog, shown, dim))

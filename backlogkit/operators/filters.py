@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backlogkit.operators.backlog import hold_tag_of
+from backlogkit.operators.ordering import ordered_rank
+from backlogkit.operators.reports import equipment_value
 from backlogkit.params import FacetFilters
 
 def facets() -> dict[str, Column]:
@@ -84,3 +86,9 @@ def facet_selection(values: DataFrame, facet: str, selection: list[str]) -> Data
     selected = F.col("value").isin(sorted(set(selection))) if selection else F.lit(False)
     return (values.where(F.col("facet") == facet)
             .select("value", selected.alias("selected"), (~selected).alias("inverted")))
+
+
+def equipment_choices(backlog: DataFrame) -> DataFrame:
+    """Distinct equipment values of ``backlog`` as its equipment report labels them, ranked in code-point order."""
+    values = backlog.select(equipment_value().alias("equipment")).distinct()
+    return ordered_rank(values, [F.col("equipment").asc()]).select("rank", "equipment")

@@ -43,6 +43,12 @@ def held(backlog: DataFrame) -> DataFrame:
     return backlog.where(F.col("hold_reason") != "")
 
 
+def held_or_all(backlog: DataFrame) -> DataFrame:
+    """Backlog rows with a named hold, or every row when none has one."""
+    any_held = held(backlog).agg(F.count("*") > 0).scalar()
+    return backlog.where((F.col("hold_reason") != "") | ~any_held)
+
+
 def ranked_breakdown(groups: DataFrame, dim: str, n: int, ascending: bool = False,
                      with_share_col: bool = True) -> DataFrame:
     """Sort groups by orders (then ``dim`` ascending) and keep ``n`` with their rank."""

@@ -8,7 +8,7 @@ the raw feed) and lets every report of a refresh reuse one backlog.
 Shuffles: consolidation (one hash exchange on office and order id, with
 partial aggregation) and the earliest-per-client pick (one hash exchange on
 client and order id, with the per-key limit applied before it). The allowlist
-and client map are broadcast once their sizes are checked.
+and client map are small tables whose joins Spark picks by size.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from backlogkit.operators.backlog import BACKLOG_COLUMNS, exclude_closed, filter_period, with_category
 from backlogkit.operators.clean import clean_lines
 from backlogkit.operators.clients import allowlisted_lines, attach_client, earliest_per_client
 from backlogkit.operators.consolidate import ORDER_COLUMNS, consolidate_orders
 from backlogkit.params import ReportPeriod
+from backlogkit.session import stored
 from backlogkit.sources.dimensions import allowlist_keys, client_entries, first_mapping_wins
 
 
@@ -76,11 +76,6 @@ class BacklogTables:
     backlog: DataFrame
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def build_backlog(lines: DataFrame, allowlist: DataFrame, client_map: DataFrame,
                   period: ReportPeriod, folder: str) -> BacklogTables:
     """Write the cleaned lines, work orders, client orders and backlog under ``folder``.
@@ -88,20 +83,13 @@ def build_backlog(lines: DataFrame, allowlist: DataFrame, client_map: DataFrame,
     Each stage reads the previous stage's table. An unreadable allowlist or
     client map fails before anything is written.
     """
-    spark = lines.sparkSession
     allow = allowlist_keys(allowlist)
     first_map = first_mapping_wins(client_entries(client_map))
-    clean = _write_and_read(spark, clean_lines(lines), f"{folder}/clean_lines")
-    orders = _write_and_read(spark, consolidate_orders(allowlisted_lines(clean, allow)),
-                             f"{folder}/work_orders")
-    client_orders = _write_and_read(
-        spark, earliest_per_client(attach_client(orders, first_map)).select(*client_order_columns(())),
+    clean = stored(clean_lines(lines), f"{folder}/clean_lines")
+    orders = stored(consolidate_orders(allowlisted_lines(clean, allow)), f"{folder}/work_orders")
+    client_orders = stored(
+        earliest_per_client(attach_client(orders, first_map)).select(*client_order_columns(())),
         f"{folder}/client_orders")
     _, backlog = backlog_from_client_orders(client_orders, period)
-    backlog = _write_and_read(spark, backlog, f"{folder}/backlog")
+    backlog = stored(backlog, f"{folder}/backlog")
     return BacklogTables(folder, clean, orders, client_orders, backlog)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """No rows, same schema."""
-    return df.where(F.lit(False))

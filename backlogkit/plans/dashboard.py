@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from backlogkit.operators.metrics import kpis
 from backlogkit.operators.reports import dashboard_rows
 from backlogkit.params import ReportPeriod
+from backlogkit.session import stored
 
 MANIFEST = "_manifest"
+REPORTS = ("client", "type", "equipment", "hold", "month", "hold_duration")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -31,23 +33,14 @@ def publish(backlog: DataFrame, period: ReportPeriod, folder: str,
             published_at: dt.datetime | None = None) -> Published:
     """Write KPIs and all report rows under ``folder``; the manifest goes last."""
     spark = backlog.sparkSession
-    kpis(backlog, period).write.mode("errorifexists").parquet(f"{folder}/kpis")
-    rows = dashboard_rows(backlog, period)
-    rows.write.mode("errorifexists").partitionBy("report").parquet(f"{folder}/reports")
+    figures = stored(kpis(backlog, period), f"{folder}/kpis")
+    rows = stored(dashboard_rows(backlog, period), f"{folder}/all_reports") \
+        .select("report", "label", "rank", "orders", "share", "mean_days")
+    for report in REPORTS:
+        rows.where(F.col("report") == report).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{report}")
     stamp = published_at or dt.datetime.now()
     spark.createDataFrame(
         [(stamp, period.start, period.end, period.as_of)],
         "published_at timestamp_ntz, period_start date, period_end date, as_of timestamp_ntz",
     ).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{MANIFEST}")
-    stored = spark.read.parquet(f"{folder}/reports")
-    return Published(folder, spark.read.parquet(f"{folder}/kpis"),
-                     stored.select("report", "label", "rank", "orders", "share", "mean_days"))
-
-
-def read_published(spark, folder: str) -> DataFrame | None:
-    """Report rows of a refresh folder, or None when its manifest is not there yet."""
-    try:
-        spark.read.parquet(f"{folder}/{MANIFEST}")
-    except Exception:
-        return None
-    return spark.read.parquet(f"{folder}/reports").withColumn("report", F.col("report").cast("string"))
+    return Published(folder, figures, rows)

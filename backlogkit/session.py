@@ -1,13 +1,12 @@
-"""Session-level helpers: where to write work tables, and size-checked broadcasts."""
+"""Session-level helpers: where work tables go, and how they are written and read back."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from backlogkit.config import BROADCAST_ROW_LIMIT
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,25 +28,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only once its row count is proven under ``limit``.
-
-    Used for configuration dimensions (allowlist, client map). Beyond the limit
-    the join falls back to a shuffle join picked by the planner.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
+def stored(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as a Parquet table and continue from it.
 
-    Line cleaning is CPU-bound (text folding, time parsing). A large input
-    already arrives in many splits and passes through untouched; a thin one
-    (one big row group, say) is round-robin repartitioned so every core works.
+    The table is read with the schema of ``df``, so one without rows works like any other.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def existing_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, without rows if there is none yet. Any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -19,6 +19,7 @@ def spark():
                .appName("backlogkit-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="backlogkit-tests-"))
                .getOrCreate())
