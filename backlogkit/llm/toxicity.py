@@ -12,7 +12,6 @@ unseen forms of a known word count too.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -57,28 +56,34 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -30, 30)))
 
 
-def telling_words(texts: list[set[bytes]], toxic: np.ndarray, most: int) -> dict[bytes, float]:
-    """The words whose share of toxic documents differs most from that of others, with the log ratio."""
-    counts = Counter(w for words, t in zip(texts, toxic) if t for w in words), \
-        Counter(w for words, t in zip(texts, toxic) if not t for w in words)
-    sizes = toxic.sum() + 1, len(toxic) - toxic.sum() + 1
-    ratios = {}
-    for word in {w for w, n in counts[0].items() if n >= 5} | {w for w, n in counts[1].items() if n >= 50}:
-        ratios[word] = float(np.log((counts[0][word] + 0.5) / sizes[0]) - np.log((counts[1][word] + 0.5) / sizes[1]))
-    chosen = sorted(ratios, key=lambda w: (-abs(ratios[w]) * np.sqrt(counts[0][w] + counts[1][w]), w))[:most]
-    return {w: ratios[w] for w in chosen}
+def telling_words(texts: DataFrame, most: int = FEATURES) -> dict[bytes, float]:
+    """The features whose share of toxic documents differs most from that of others, with the log ratio.
 
+    ``texts`` has text and toxic (0 or 1). Counting is left to Spark; only the chosen words come back.
+    """
 
-def fit(words: list[Counter], toxic: np.ndarray, rounds: int = 400) -> SeverityModel:
-    """Learn weights and thresholds from the word counts of texts and whether each is toxic."""
-    features = [features_of(w) for w in words]
-    ratios = telling_words(features, toxic, FEATURES)
-    strong = {w for w, r in ratios.items() if r > 3}
-    shares = np.array([sum(n for w, n in ws.items() if w in strong) / max(ws.total(), 1) for ws in words])
-    grades = np.where(toxic, 1 + np.searchsorted(GRADE_SHARES, shares, side="right"), 0)
+    @F.pandas_udf("array<binary>")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([list(features_of(text_words(t))) for t in texts], dtype=object)
+
+    toxic = F.col("toxic") == 1
+    sizes = texts.agg(F.count_if(toxic) + 1, F.count_if(~toxic) + 1).first()
+    counts = texts.select("toxic", F.explode(found("text")).alias("word")).groupBy("word") \
+        .agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good")).where("bad >= 5 or good >= 50")
+    ratio = F.log((F.col("bad") + 0.5) / sizes[0]) - F.log((F.col("good") + 0.5) / sizes[1])
+    chosen = counts.select("word", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt(F.col("bad") + F.col("good"))).alias("weight")) \
+        .orderBy(F.col("weight").desc(), "word").limit(most).collect()
+    return {bytes(r["word"]): r["ratio"] for r in sorted(chosen, key=lambda r: bytes(r["word"]))}
+
+
+def fit(ratios: dict[bytes, float], held: list[np.ndarray], shares: np.ndarray, toxic: np.ndarray,
+        rounds: int = 400) -> SeverityModel:
+    """Learn weights and thresholds.
 
+    Of each text: the places of its features in ``ratios``, its share of telling words, and whether it is toxic.
+    """
+    grades = np.where(toxic, 1 + np.searchsorted(GRADE_SHARES, shares, side="right"), 0)
     places = {w: i for i, w in enumerate(ratios)}
-    held = [np.array(sorted(places[w] for w in f & ratios.keys()), "i8") for f in features]
     owner, place = np.repeat(np.arange(len(held)), list(map(len, held))), np.concatenate([*held, np.empty(0, "i8")])
     reached = grades[:, None] > np.arange(GRADES - 1)
     weights, first = np.zeros(len(places)), 0.0
@@ -110,17 +115,23 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
         .where(F.col("toxic").isin(0, 1)).distinct()
     sample = labelled.orderBy(F.xxhash64("labelled_id"), "labelled_id", "toxic").limit(most)
 
-    @F.pandas_udf("map<binary, int>")
-    def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series([dict(Counter(text_words(t))) for t in texts], dtype=object)
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(sample, F.col("doc_id") == F.col("labelled_id"))
+    ratios = telling_words(texts)
+    places = {w: i for i, w in enumerate(ratios)}
+    strong = {w for w, r in ratios.items() if r > 3}
+
+    @F.pandas_udf("held array<int>, share double")
+    def measured(texts: pd.Series) -> pd.DataFrame:
+        words = [text_words(t) for t in texts]
+        return pd.DataFrame({"held": [sorted(places[w] for w in features_of(ws) & places.keys()) for ws in words],
+                             "share": [sum(w in strong for w in ws) / max(len(ws), 1) for ws in words]})
 
-    rows = (docs.select("doc_id", F.col("text").cast("string")).join(sample, F.col("doc_id") == F.col("labelled_id"))
-            .select("doc_id", "toxic", counted("text").alias("words")).limit(2 * most).collect())
+    rows = texts.select("doc_id", "toxic", measured("text").alias("m")).select("doc_id", "toxic", "m.*").limit(2 * most).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"]))
     toxic = np.array([r["toxic"] for r in rows], bool)
     if toxic.all() or not toxic.any():
         return None
-    return fit([Counter({bytes(w): n for w, n in r["words"].items()}) for r in rows], toxic)
+    return fit(ratios, [np.array(r["held"], "i8") for r in rows], np.array([r["share"] for r in rows]), toxic)
 
 
 def severity(text: Column, model: SeverityModel | None) -> Column:
