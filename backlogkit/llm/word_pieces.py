@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +28,12 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Distinct words whose pieces a task remembers between batches.
-REMEMBERED = 300_000
+#: Distinct words whose pieces a worker remembers, and texts it encodes together.
+REMEMBERED, TOGETHER = 800_000, 1000
+
+
+def _packed(number: int) -> bytes:
+    return number.to_bytes(4, "little")
 
 
 class Pieces:
@@ -38,26 +44,33 @@ class Pieces:
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.ids, self.rank, self.bytes = {}, {}, {}
-        self.names: list[str | bytes] = []
+        self.texts: list[bytes] = []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-                self.names.append(bytes([int(piece[3:5], 16)]))
+                self.texts.append(bytes([int(piece[3:5], 16)]))
             elif model.is_control(i) or model.is_unknown(i):
-                self.names.append("")
+                self.texts.append(b"")
             else:
                 self.ids[piece], self.rank[piece] = i, -model.get_score(i)
-                self.names.append(piece)
-        self.longest = max(map(len, self.ids))
-        self.halves: dict[str, tuple[str, str]] = {}
+                self.texts.append(piece.replace(MARK, " ").encode())
+        # Of each piece: what its last (first) letter grows through while it is merged, with the rank of each next step.
+        self.right: dict[str, list[tuple[str, float]]] = {}
+        self.left: dict[str, list[tuple[str, float]]] = {}
         for piece in sorted(self.ids, key=len):
-            if len(piece) > 1:
-                parts = self.merge(piece, stop=piece)
-                if len(parts) == 2:
-                    self.halves[piece] = parts[0], parts[1]
+            halves = self.merge(piece, stop=piece) if len(piece) > 1 else []
+            if len(halves) == 2 and halves[0] in self.left and halves[1] in self.right:
+                rank = self.rank[piece]
+                self.right[piece] = [*self.right[halves[1]][:-1], (halves[1], rank), (piece, float("inf"))]
+                self.left[piece] = [*self.left[halves[0]][:-1], (halves[0], rank), (piece, float("inf"))]
+            elif len(piece) == 1:
+                self.right[piece] = self.left[piece] = [(piece, float("inf"))]
+        # Every ending of a piece, and whether it is one itself.
+        self.endings = {piece[i:]: piece[i:] in self.left for piece in self.left for i in range(len(piece) - 1)}
+        self.codes = {piece: _packed(i) for piece, i in self.ids.items()}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def merge(self, word: str, stop: str | None = None) -> list[str]:
         """Segment ``word`` by merging the best-ranked neighbours first; ``stop`` is a merge not to make."""
@@ -71,62 +84,87 @@ class Pieces:
         return parts
 
     def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the letters of both pieces ends in just these two."""
-        known = self.apart.get((left, right))
-        if known is None:
-            known = self.apart[left, right] = self.merge(left + right) == [left, right]
-            if len(self.apart) > 10 * REMEMBERED:
-                self.apart.clear()
-        return known
+        """Whether merging the letters of both pieces ends in just these two.
+
+        Both grow letter by letter towards their meeting point; they join if a piece made of the two parts that
+        touch comes before the next step of either, where of equal steps the leftmost is taken first.
+        """
+        if left not in self.right:  # the beginning, or a character without a piece
+            return True
+        ours, theirs, rank = self.right[left], self.left[right], self.rank
+        i = j = 0
+        while True:
+            (a, next_a), (b, next_b) = ours[i], theirs[j]
+            joined = rank.get(a + b)
+            if joined is not None and joined < next_a and joined <= next_b:
+                return False
+            if next_a == next_b == float("inf"):
+                return True
+            if next_a <= next_b:
+                i += 1
+            else:
+                j += 1
 
     def encode_words(self, words: Iterable[str]) -> None:
         """Learn the piece ids of ``words``, sharing the work on common beginnings."""
+        endings, apart = self.endings, self.apart
         before = ""
-        last: list[str] = [""]  # the last piece of the segmentation up to each position
+        last, path = [""], [b""]  # up to each letter: the last piece of the segmentation, and the ids of all
         for word in sorted(words):
             if MARK * 2 in word:  # runs of the mark have pieces of equal rank, whose order only merging tells
-                self.known[word] = self._numbers(self.merge(word))
+                self.known[word] = b"".join(map(self.packed, self.merge(word)))
                 continue
-            shared = len(os.path.commonprefix((before, word)))
-            del last[shared + 1:]
+            shared = 0
+            for ours, theirs in zip(before, word):
+                if ours != theirs:
+                    break
+                shared += 1
+            del last[shared + 1:], path[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_piece(word, end, last))
-            parts, at = [], len(word)
-            while at:
-                parts.append(last[at])
-                at -= len(last[at])
-            self.known[word] = self._numbers(reversed(parts))
+                best = word[end - 1]
+                for start in range(end - 2, -1, -1):
+                    piece = word[start:end]
+                    whole = endings.get(piece)
+                    if whole is None:
+                        break
+                    if whole:
+                        pair = last[start], piece
+                        free = apart.get(pair)
+                        if free is None:
+                            free = apart[pair] = self.stay_apart(*pair)
+                        if free:
+                            best = piece
+                            break
+                last.append(best)
+                path.append(path[end - len(best)] + self.packed(best))
+            self.known[word] = path[-1]
             before = word
+        if len(apart) > REMEMBERED // 2:
+            apart.clear()
 
-    def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        for start in range(max(0, end - self.longest), end - 1):
-            piece = word[start:end]
-            if piece in self.halves and (not start or self.stay_apart(last[start], piece)):
-                return piece
-        return word[end - 1]
-
-    def _numbers(self, parts: Iterable[str]) -> tuple[int, ...]:
-        """Piece ids; a character without a piece becomes its bytes."""
-        out: list[int] = []
-        for part in parts:
-            number = self.ids.get(part)
-            out.extend([number] if number is not None else [self.bytes[b] for b in part.encode()])
-        return tuple(out)
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+    def packed(self, piece: str) -> bytes:
+        """The id of a piece as 32 bits; a character without a piece becomes the ids of its bytes."""
+        ids = self.codes.get(piece)
+        return ids if ids is not None else b"".join(_packed(self.bytes[b]) for b in piece.encode())
+
+    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Piece ids of each text. Null and empty texts have none."""
         marked = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.encode_words(set(chain.from_iterable(marked)) - self.known.keys())
         for words in marked:
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for."""
-        names = [self.names[i] for i in ids]
-        text = b"".join(n if isinstance(n, bytes) else n.encode() for n in names).decode(errors="replace")
-        return text.replace(MARK, " ")[1:]
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+
+
+@cache
+def pieces_of(model_file: str) -> Pieces:
+    """The pieces of a model file, loaded once per worker, so that its tasks share the words they know."""
+    return Pieces(model_file)
 
 
 def encoded(text: Column, model_file: str) -> Column:
@@ -137,13 +175,17 @@ def encoded(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("ids array<int>, restored boolean")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(model_file)
+        pieces = pieces_of(model_file)
         for batch in batches:
-            texts = batch.to_pylist()
-            ids = list(pieces.encode(texts))
-            back = [pieces.decode(i) == (t or "") for i, t in zip(ids, texts)]
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(back, pa.bool_())],
-                                             ["ids", "restored"])
+            done = []
+            for start in range(0, len(batch) or 1, TOGETHER):
+                texts = batch[start:start + TOGETHER].to_pylist()
+                ids = list(pieces.encode(texts))
+                back = [pieces.decode(i) == (t or "") for i, t in zip(ids, texts)]
+                ends = np.cumsum([0, *map(len, ids)], dtype="i4")
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, "i4")])))
+                done.append(pa.StructArray.from_arrays([lists, pa.array(back, pa.bool_())], ["ids", "restored"]))
+            yield pa.concat_arrays(done)
 
     return run(text.cast("string"))
 
@@ -153,7 +195,7 @@ def decoded(ids: Column, model_file: str) -> Column:
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(model_file)
+        pieces = pieces_of(model_file)
         for batch in batches:
             yield pd.Series([None if i is None else pieces.decode(i) for i in batch], dtype=object)
 
