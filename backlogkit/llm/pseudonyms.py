@@ -26,6 +26,7 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 EMAIL = re.compile(r"(?<![\w.+-])([A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
 SECRET = re.compile(r"(?i)\b((?:api[_-]?|access[_-]?|secret[_-]?)?(?:token|secret|password|passwd|key)[\"']?\s*[:=]\s*[\"']?)"
                     r"([A-Za-z0-9_+/-]{12,})")
+ACCESS_KEY = re.compile(r"(?<!\w)((?:AKIA|ASIA))([A-Z0-9]{16})(?!\w)")
 NUMBERS = re.compile(r"""(?x)(?<![\w.])(?:
     (?P<iban>[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)
   | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
@@ -194,6 +195,8 @@ class Pseudonyms:
         if re.search(r"\d", text):
             text = NUMBERS.sub(number, text)
             text = SECRET.sub(counted("secret", self.secret), text) if re.search(r"[=:]", text) else text
+        if "AKIA" in text or "ASIA" in text:
+            text = ACCESS_KEY.sub(counted("secret", lambda m: m[1] + self._characters(m[2], "access key")), text)
         if "@" in text:
             text = EMAIL.sub(counted("email", self.email), text)
         return text, list(counts.values())

@@ -5,7 +5,7 @@ grade: the chance of a grade above g is the logistic of the text's score minus
 threshold g, with thresholds in order. The output is the expected severity.
 
 Labels say only whether a document is toxic. The grade of a toxic one is taken
-from how densely it uses words that toxic documents have and others lack. Words
+from how many different words it has that mark toxic documents. Words
 of a few letters more than a common beginning share a feature through it, so
 unseen forms of a known word count too.
 """
@@ -24,9 +24,13 @@ from pyspark.sql import functions as F
 TRAINING_DOCUMENTS = 12_000
 FEATURES = 4000
 GRADES = 4
-#: Shares of telling words from which a toxic document has grade 2, and 3.
-GRADE_SHARES = (0.01, 0.03)
+#: Different telling words from which a toxic document has grade 2, and 3.
+GRADE_WORDS = (3, 6)
 BEGINNING = 5
+#: Deviations from its expected count in toxic documents from which a word is a feature.
+BEYOND_CHANCE = 5.0
+#: Chance of any severity from which a text counts as toxic.
+TOXIC_FROM = 0.3
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -71,18 +75,17 @@ def telling_words(texts: DataFrame, most: int = FEATURES) -> dict[bytes, float]:
     counts = texts.select("toxic", F.explode(found("text")).alias("word")).groupBy("word") \
         .agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good")).where("bad >= 5 or good >= 50")
     ratio = F.log((F.col("bad") + 0.5) / sizes[0]) - F.log((F.col("good") + 0.5) / sizes[1])
-    chosen = counts.select("word", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt(F.col("bad") + F.col("good"))).alias("weight")) \
+    expected = (F.col("bad") + F.col("good")) * (sizes[0] / (sizes[0] + sizes[1]))
+    surprise = F.abs(F.col("bad") - expected) / F.sqrt(expected)
+    chosen = counts.select("word", ratio.alias("ratio"), surprise.alias("weight")).where(F.col("weight") >= BEYOND_CHANCE) \
         .orderBy(F.col("weight").desc(), "word").limit(most).collect()
     return {bytes(r["word"]): r["ratio"] for r in sorted(chosen, key=lambda r: bytes(r["word"]))}
 
 
-def fit(ratios: dict[bytes, float], held: list[np.ndarray], shares: np.ndarray, toxic: np.ndarray,
-        rounds: int = 400) -> SeverityModel:
-    """Learn weights and thresholds.
-
-    Of each text: the places of its features in ``ratios``, its share of telling words, and whether it is toxic.
-    """
-    grades = np.where(toxic, 1 + np.searchsorted(GRADE_SHARES, shares, side="right"), 0)
+def fit(ratios: dict[bytes, float], held: list[np.ndarray], toxic: np.ndarray, rounds: int = 600) -> SeverityModel:
+    """Learn weights and thresholds from the places in ``ratios`` of each text's features, and whether it is toxic."""
+    telling = np.array([ratio > 3 and not word.endswith(b"*") for word, ratio in ratios.items()], bool)
+    grades = np.where(toxic, 1 + np.searchsorted(GRADE_WORDS, [telling[h].sum() for h in held], side="right"), 0)
     places = {w: i for i, w in enumerate(ratios)}
     owner, place = np.repeat(np.arange(len(held)), list(map(len, held))), np.concatenate([*held, np.empty(0, "i8")])
     reached = grades[:, None] > np.arange(GRADES - 1)
@@ -101,7 +104,7 @@ def fit(ratios: dict[bytes, float], held: list[np.ndarray], shares: np.ndarray,
         thresholds = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
         miss = (1 / (1 + np.exp(np.clip(thresholds - score[:, None], -30, 30))) - reached) / len(held)
         by_text, by_threshold = miss.sum(axis=1), -miss.sum(axis=0)
-        slope = np.bincount(place, by_text[owner], minlength=len(places)) + 2e-5 * weights
+        slope = np.bincount(place, by_text[owner], minlength=len(places)) + 2e-6 * weights
         weights = move("weights", weights, slope, step)
         gap_slope = np.array([by_threshold[i + 1:].sum() for i in range(GRADES - 2)]) * np.exp(gaps)
         first, gaps = move("first", first, by_threshold.sum(), step), move("gaps", gaps, gap_slope, step)
@@ -118,20 +121,17 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     texts = docs.select("doc_id", F.col("text").cast("string")).join(sample, F.col("doc_id") == F.col("labelled_id"))
     ratios = telling_words(texts)
     places = {w: i for i, w in enumerate(ratios)}
-    strong = {w for w, r in ratios.items() if r > 3}
 
-    @F.pandas_udf("held array<int>, share double")
-    def measured(texts: pd.Series) -> pd.DataFrame:
-        words = [text_words(t) for t in texts]
-        return pd.DataFrame({"held": [sorted(places[w] for w in features_of(ws) & places.keys()) for ws in words],
-                             "share": [sum(w in strong for w in ws) / max(len(ws), 1) for ws in words]})
+    @F.pandas_udf("array<int>")
+    def measured(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(places[w] for w in features_of(text_words(t)) & places.keys()) for t in texts], dtype=object)
 
-    rows = texts.select("doc_id", "toxic", measured("text").alias("m")).select("doc_id", "toxic", "m.*").limit(2 * most).collect()
+    rows = texts.select("doc_id", "toxic", measured("text").alias("held")).limit(2 * most).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"]))
     toxic = np.array([r["toxic"] for r in rows], bool)
     if toxic.all() or not toxic.any():
         return None
-    return fit(ratios, [np.array(r["held"], "i8") for r in rows], np.array([r["share"] for r in rows]), toxic)
+    return fit(ratios, [np.array(r["held"], "i8") for r in rows], toxic)
 
 
 def severity(text: Column, model: SeverityModel | None) -> Column:
@@ -145,7 +145,7 @@ def severity(text: Column, model: SeverityModel | None) -> Column:
         above = np.array([model.above(t) if model else np.zeros(GRADES - 1) for t in texts]).reshape(-1, GRADES - 1)
         chances = -np.diff(np.hstack([np.ones((len(above), 1)), above, np.zeros((len(above), 1))]), axis=1)
         return pd.DataFrame({"severity": above.sum(axis=1), "grade": chances.argmax(axis=1).astype("i4"),
-                             "toxic": above[:, 0] >= 0.5})
+                             "toxic": above[:, 0] >= TOXIC_FROM})
 
     return graded(text.cast("string"))
 
