@@ -27,7 +27,9 @@ from backlogkit.operators import diagnostics as dg
 from backlogkit.operators import filters as fl
 from backlogkit.operators import metrics as mt
 from backlogkit.operators import reports as rp
+from backlogkit.operators import tracing as tr
 from backlogkit.operators.backlog import in_period
+from backlogkit.operators.clients import earliest_per_client as earliest
 from backlogkit.operators.consolidate import aggregate_orders, with_closure_months
 from backlogkit.params import FacetFilters, ReportPeriod
 from backlogkit.plans import backlog_build as bb
@@ -370,6 +372,35 @@ def multi_client_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.multi_client_orders(_backlog(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- tracing
+
+def trace_lines(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
+    """Whether each feed line reached the backlog, or which rule removed it."""
+    stages = _stages(spark, tables_dir, period)
+    attached = _kept(stages.attached, "attached_orders")
+    return tr.trace_lines(_lines(spark, tables_dir), allowlist_keys(read_table(spark, tables_dir, "office_allowlist")),
+                          attached, earliest(attached), period)
+
+
+def backlog_flow(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
+    """Orders opened, closed and left open per client and month."""
+    return tr.backlog_flow(_kept(_stages(spark, tables_dir, period).client_orders, "client_orders"), period)
+
+
+def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both feeds' versions of each order they share."""
+    return tr.reconcile_feeds(_stages(spark, tables_dir).allowlisted)
+
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each client order appeared, changed status, left or came back, over all complete refreshes."""
+    client_orders, batches = sn.client_orders_by_batch(
+        _payloads(spark, tables_dir), read_table(spark, tables_dir, "expected_feeds"),
+        read_table(spark, tables_dir, "office_allowlist"), read_table(spark, tables_dir, "client_map"), STANDARD_PERIOD,
+        new_run_dir(spark, "order-history"))
+    return _kept(tr.order_history(client_orders, batches), "order_history")
+
+
 # ---------------------------------------------------------------- filters
 
 def facet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
