@@ -22,7 +22,6 @@ literal through the Python API would cost thousands of round trips.
 from __future__ import annotations
 
 import functools
-import re
 import sys
 import unicodedata
 
