@@ -196,6 +196,20 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -> Da
     return reduce(DataFrame.union, [verified, crowd_links]).distinct()
 
 
+def _fingerprinted(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    """The id and fingerprint of every row of ``docs``: (doc_id, print)."""
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                       fingerprint_column(F.col(text_col), shingle_words).alias("print"))
+
+
+def _rooted(marked: DataFrame, max_bits: int) -> DataFrame:
+    """The group of every distinct fingerprint: (print, low, root), ``low`` being its smallest document id."""
+    classes = marked.groupBy("print").agg(F.min("doc_id").alias("low")).checkpoint()
+    roots = connected_components(links(classes.select("print"), max_bits))
+    return classes.join(roots.withColumnRenamed("node", "print"), "print", "left") \
+        .withColumn("root", F.coalesce("root", "print"))
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint and group of every document: (doc_id, fingerprint, component_id).
@@ -205,12 +219,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     Repeated rows each keep their row. A null id stays null and never names a group, so a group without any id
     has a null ``component_id``. An empty table gives no rows. Other columns are ignored.
     """
-    marked = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                         fingerprint_column(F.col(text_col), shingle_words).alias("print")).checkpoint()
-    classes = marked.groupBy("print").agg(F.min("doc_id").alias("low")).checkpoint()
-    roots = connected_components(links(classes.select("print"), max_bits))
-    rooted = classes.join(roots.withColumnRenamed("node", "print"), "print", "left") \
-        .withColumn("root", F.coalesce("root", "print"))
+    marked = _fingerprinted(docs, shingle_words, id_col, text_col).checkpoint()
+    rooted = _rooted(marked, max_bits)
     named = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
     by_print = rooted.join(named, "root").select("print", "component_id")
     return marked.join(by_print, "print").select(
@@ -218,14 +228,20 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near-copies: of each group the document with the smallest id stays, once.
+    """``docs`` without near-copies: exactly one row of each group stays, with all columns as they are.
 
-    All columns stay as they are. Rows without a ``doc_id`` can't be told apart by id and all stay.
+    It is the one with the smallest ``doc_id``; a row without an id stays only if its whole group has none. Rows
+    that share an id but not a text are different documents. An empty table gives no rows.
     """
-    groups = near_copy_groups(docs, shingle_words, max_bits)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    marked = _fingerprinted(docs, shingle_words, "doc_id", "text")
+    smallest = F.min(F.struct(F.col("low").isNull().alias("unnamed"), "low", "print")).alias("first")
+    firsts = _rooted(marked.checkpoint(), max_bits).groupBy("root").agg(smallest) \
+        .select(F.struct(F.col("first.low").alias("doc_id"), F.col("first.print").alias("print")).alias("place"))
+    # The id and the fingerprint as one key: nulls meet in it, and a group of copies spreads over its ids.
+    place = F.struct(F.col("doc_id").cast("long").alias("doc_id"),
+                     fingerprint_column(F.col("text"), shingle_words).alias("print"))
+    placed = docs.select(F.struct("*").alias("row"), place.alias("place"))
+    return placed.join(firsts, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
