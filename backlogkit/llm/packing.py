@@ -6,8 +6,9 @@ pieces fill a sequence alone, the others are placed by bounded-space best fit:
 a fixed number of sequences stay open, found through a bitset keyed by free
 space, and when room for another is needed the fullest one closes.
 
-Cutting needs no shuffle. Only the narrow piece records (ids stay behind as a
-checksum) are regrouped, so that each packing task sees many pieces.
+Cutting needs no shuffle. The pieces are then regrouped with their ids, so that
+each packing task sees many of them; laid out by sequence and offset, the ids
+are the training sequences.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 1024
@@ -31,7 +32,7 @@ END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 #: How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids array<int>"
 PLACED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
 
 
@@ -68,22 +69,25 @@ def cut_points(total: int, size: int) -> list[int]:
 
 def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TOKENS,
                      end_id: int = END_ID) -> DataFrame:
-    """One row per piece with its place in the document, length and checksum. Null texts are empty."""
+    """One row per piece with its place in the document, length and token ids. Null texts are empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(tokenizer_dir)
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], []]
+            tokens = [np.empty(0, "<i4")]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<i4")
+                tokens.append(ids)
                 starts = cut_points(len(ids), size)
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                    for column, value in zip(columns, (doc_id, piece, start, stop - start,
-                                                       zlib.crc32(ids[start:stop].tobytes()))):
+                    for column, value in zip(columns, (doc_id, piece, start, stop - start)):
                         column.append(value)
+            ends = np.cumsum([0, *columns[3]]).astype("i4")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [*(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64()))),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))],
+                ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECE_SCHEMA)
 
@@ -141,12 +145,14 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_sequences:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(number + base), pa.array(offset)],
                                              [*batch.schema.names, "sequence_id", "offset"])
 
-    return pieces.hint("rebalance", "doc_id").sortWithinPartitions("doc_id", "piece").mapInArrow(place, PLACED_SCHEMA)
+    # Piece and length spread the pieces of rows without an id.
+    dealt = pieces.repartition("doc_id", "piece", "length")
+    return dealt.sortWithinPartitions("doc_id", "piece").mapInArrow(place, PLACED_SCHEMA)
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE_TOKENS,
                      open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
-    """Tokenise, cut and pack ``docs`` (doc_id, text).
+    """Tokenise, cut and pack ``docs`` (doc_id, text): every piece's token ids, and their sequence and offset in it.
 
     Null and empty texts are one end id. Repeated rows are packed each on its own; a null ``doc_id`` stays
     null. An empty table gives no rows. Other columns are ignored. ``tokenizer_dir`` defaults to the folder
@@ -156,6 +162,19 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: in
                        size, open_sequences)
 
 
+def ids_checksum(ids: Column) -> Column:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+
+    @F.arrow_udf("long")
+    def checksum(lists: pa.Array) -> pa.Array:
+        ends, tokens = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<i4", copy=False)
+        return pa.array([zlib.crc32(tokens[start:stop]) for start, stop in zip(ends[:-1], ends[1:])], pa.int64())
+
+    return checksum(ids)
+
+
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Where every piece of every document lies in the packed training sequences."""
-    return packed_documents(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Where every piece of every document lies in the packed training sequences, with a checksum of its ids."""
+    packed = packed_documents(spark.read.parquet(f"{tables}/documents.parquet"))
+    return packed.select("doc_id", "piece", "start", "length", ids_checksum(F.col("ids")).alias("ids_crc32"),
+                         "sequence_id", "offset")
