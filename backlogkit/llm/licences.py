@@ -3,8 +3,10 @@
 A rule is a regular expression over the lower-case words of a text, with a
 keyword, a label and a priority. A text is looked at only if it hints at a
 licence at all; then every word that can begin a statement opens a short window,
-and a rule is tried there only if the window holds its keyword. A match that
-lies inside one of at least its own priority is suppressed.
+and a rule is tried there only if the window holds its keyword. A match whose
+licence name lies inside the name of one of at least its own priority is
+suppressed; the words that lead to a name don't count, so several licences named
+in one statement all stay.
 
 Everything is built from column functions.
 """
@@ -97,6 +99,7 @@ _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def signature_rules() -> tuple[list[tuple[str, str, str, int, float, bool]], list[str]]:
     """All rules (keyword, pattern, label, priority, certainty, base) and the words a match can begin with.
 
+    Group 1 of a pattern is the licence name with its version.
     Each name of a family gives a rule on its own and one in each kind of statement, with and without version.
     A bare abbreviation is only a rule inside a statement.
     """
@@ -109,23 +112,23 @@ def signature_rules() -> tuple[list[tuple[str, str, str, int, float, bool]], lis
                 leads.update(n.split()[0] for n in own)
             for keyword in sorted({max(n.split(), key=lambda w: (w not in ("license", "public"), len(w))) for n in own}):
                 same = "|".join(sorted((n for n in own if keyword in n.split()), key=len, reverse=True))
-                named = f"^{before}(?:{same})"
-                rules.append((keyword, f"{named}(?= )", label, priority, certainty, False))
+                named = f"^{before}((?:{same})"
+                rules.append((keyword, f"{named})(?= )", label, priority, certainty, False))
                 for version in versions.split():
                     whole, _, part = version.partition(".")
                     number = f"{whole}(?: 0)?" if part == "0" else f"{whole} {part}"
-                    rules.append((keyword, f"{named}(?: license)?(?: international)?(?: (?:version|ver|v))? v?{number}(?= )",
+                    rules.append((keyword, f"{named}(?: license)?(?: international)?(?: (?:version|ver|v))? v?{number})(?= )",
                                   f"{label}-{version}", priority, certainty, False))
     for phrase, label in BASE_PHRASES.items():
         leads.add(phrase.split()[0])
-        rules.append((phrase, f"^{phrase}(?= )", label, BASE_PRIORITY, BASE_CERTAINTY, True))
+        rules.append((phrase, f"^({phrase})(?= )", label, BASE_PRIORITY, BASE_CERTAINTY, True))
     return rules, sorted(leads)
 
 
 def licence_statements(text: Column) -> Column:
-    """All matches in a text column: an array of (start, stop, label, priority, certainty, base, kept), by place.
+    """All matches in a text column: an array of (start, name, stop, label, priority, certainty, base, kept), by place.
 
-    ``start`` and ``stop`` count words from 0, ``stop`` excluded. ``kept`` is false for suppressed matches.
+    ``start``, ``name`` (where the licence name begins) and ``stop`` count words from 0, ``stop`` excluded. ``kept`` is false for suppressed matches.
     Null, empty and unhinted texts have none.
     """
     rules, leads = signature_rules()
@@ -138,7 +141,9 @@ def licence_statements(text: Column) -> Column:
     def matches(start: Column, window: Column) -> Column:
         def match(rule: Column) -> Column:
             found = F.call_function("regexp_extract", window, rule["pattern"], F.lit(0))
-            return F.struct(start.alias("start"), (start + F.size(F.split(found, " "))).alias("stop"),
+            name = F.call_function("regexp_extract", window, rule["pattern"], F.lit(1))
+            stop = start + F.size(F.split(found, " "))
+            return F.struct(start.alias("start"), (stop - F.size(F.split(name, " "))).alias("name"), stop.alias("stop"),
                             rule["label"].alias("label"), rule["priority"].alias("priority"),
                             rule["certainty"].alias("certainty"), rule["base"].alias("base"))
         return F.transform(F.filter(table, lambda r: F.contains(window, r["keyword"]) & F.regexp_like(window, r["pattern"])),
@@ -151,14 +156,15 @@ def licence_statements(text: Column) -> Column:
             b["at"], F.concat(F.array_join(F.slice(words, b["at"] + 1, WINDOW), " "), F.lit(" ")))), lambda m: F.size(m) > 0)
 
     def judged(places: Column) -> Column:
-        """A match reaches ``WINDOW`` words at most, so only as many places before it can hold one around it."""
+        """A match reaches ``WINDOW`` words at most, so only as many places on each side can hold a name around its own."""
         def around(m: Column, i: Column) -> Column:
-            nearby = F.slice(places, F.greatest(i - WINDOW + 2, F.lit(1)), F.least(i + 1, F.lit(WINDOW)))
-            return F.exists(F.flatten(nearby), lambda o: (o["stop"] >= m["stop"]) & (o["priority"] <= m["priority"]) & (
-                (o["start"] < m["start"]) | (o["stop"] > m["stop"]) | (o["priority"] < m["priority"])
-                | (o["label"] < m["label"])))
+            nearby = F.slice(places, F.greatest(i - WINDOW + 2, F.lit(1)), F.lit(2 * WINDOW - 1))
+            return F.exists(F.flatten(nearby), lambda o: (o["name"] <= m["name"]) & (o["stop"] >= m["stop"])
+                            & (o["priority"] <= m["priority"]) & (
+                (o["name"] < m["name"]) | (o["stop"] > m["stop"]) | (o["priority"] < m["priority"])
+                | (o["label"] < m["label"]) | ((o["label"] == m["label"]) & (o["start"] < m["start"]))))
         return F.flatten(F.transform(places, lambda found, i: F.transform(found, lambda m: F.struct(
-            m["start"].alias("start"), m["stop"].alias("stop"), m["label"].alias("label"), m["priority"].alias("priority"),
+            m["start"].alias("start"), m["name"].alias("name"), m["stop"].alias("stop"), m["label"].alias("label"), m["priority"].alias("priority"),
             m["certainty"].alias("certainty"), m["base"].alias("base"), (~around(m, i)).alias("kept")))))
 
     # A one-element array names a value, so that it is worked out once.
