@@ -1,8 +1,8 @@
 """Find licence statements in texts with ordered signature rules.
 
 A rule is a regular expression over the lower-case words of a text, with a
-keyword, a label and a priority. A text is looked at only if it hints at a
-licence at all; then every word that can begin a statement opens a short window,
+keyword, a label and a priority. A text is looked at only if it holds what some
+rule needs; then every word that can begin a statement opens a short window,
 and a rule is tried there only if the window holds its keyword. A match whose
 licence name lies inside the name of one of at least its own priority is
 suppressed; the words that lead to a name don't count, so several licences named
@@ -13,6 +13,9 @@ Everything is built from column functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +81,11 @@ FAMILIES = [
 #: Phrases that always count, wherever their words stand one after another, and their labels.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+_VERBS = "licensed|licenced|released|distributed|available|published|provided|covered"
 #: Statements around a name: pattern before it, the words it can begin with, priority (1 wins), certainty.
 STATEMENTS = [
     ("spdx license identifier ", ["spdx"], 1, 1.0),
-    ("(?:dual )?(?:licensed|licenced|released|distributed|available|published|provided|covered) (?:\\S+ ){0,3}"
-     "(?:under|by) (?:\\S+ ){0,5}?",
-     ["dual", "licensed", "licenced", "released", "distributed", "available", "published", "provided", "covered"], 1, 0.95),
+    (f"(?:dual )?(?:{_VERBS}) (?:\\S+ ){{0,3}}(?:under|by) (?:\\S+ ){{0,5}}?", ["dual", *_VERBS.split("|")], 1, 0.95),
     ("", [], 2, 0.8),
 ]
 BASE_PRIORITY, BASE_CERTAINTY = 3, 0.6
@@ -91,11 +93,38 @@ WINDOW = 24
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Every rule needs one of these somewhere in the text.
-HINT = rf"(?i)licen[cs]e|spdx|gpl|cc{_GAP}by|creative{_GAP}commons"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _stands_alone(name: str) -> bool:
+    """Whether a name counts without a statement around it."""
+    return "licen" in name or name.startswith(("cc ", "creative", "gpl", "lgpl", "agpl"))
+
+
+def can_match(text: Column) -> Column:
+    """Whether a text holds what some rule needs: a name that stands alone, an SPDX tag, or a verb that leads to a name.
+
+    Plain searches for single words come first, as most texts hold none of them.
+    """
+    names = [n for _, family, _ in FAMILIES for n in family.split("|")]
+    marks, verbs = ["licen", "gpl", "spdx"], _VERBS.split("|")
+    pairs = sorted({" ".join(n.split()[:2]) for n in [*filter(_stands_alone, names), *BASE_PHRASES]
+                    if not any(mark in n for mark in marks)})
+
+    def spaced(phrases: list[str]) -> str:
+        return "(?:" + "|".join(phrases).replace(" ", _GAP) + ")"
+
+    stated = f"{spaced(verbs)}{_GAP}(?:{WORD}{_GAP}){{0,3}}(?:under|by){_GAP}(?:{WORD}{_GAP}){{0,5}}{spaced(names)}"
+
+    def holds(small: Column) -> Column:
+        def any_of(words: list[str]) -> Column:
+            return reduce(or_, (F.contains(small, F.lit(w)) for w in words))
+        return (any_of(marks) | (any_of(sorted({p.split()[0] for p in pairs})) & small.rlike(spaced(pairs)))
+                | (any_of(verbs) & small.rlike(stated)))
+
+    return F.exists(F.array(F.translate(text, _CAPITALS, _SMALL)), holds)
+
+
 def signature_rules() -> tuple[list[tuple[str, str, str, int, float, bool]], list[str]]:
     """All rules (keyword, pattern, label, priority, certainty, base) and the words a match can begin with.
 
@@ -107,7 +136,7 @@ def signature_rules() -> tuple[list[tuple[str, str, str, int, float, bool]], lis
     for before, begins, priority, certainty in STATEMENTS:
         leads.update(begins)
         for label, names, versions in FAMILIES:
-            own = [n for n in names.split("|") if before or "licen" in n or n.startswith(("cc ", "creative", "gpl", "lgpl", "agpl"))]
+            own = [n for n in names.split("|") if before or _stands_alone(n)]
             if not before:
                 leads.update(n.split()[0] for n in own)
             for keyword in sorted({max(n.split(), key=lambda w: (w not in ("license", "public"), len(w))) for n in own}):
@@ -129,13 +158,13 @@ def licence_statements(text: Column) -> Column:
     """All matches in a text column: an array of (start, name, stop, label, priority, certainty, base, kept), by place.
 
     ``start``, ``name`` (where the licence name begins) and ``stop`` count words from 0, ``stop`` excluded. ``kept`` is false for suppressed matches.
-    Null, empty and unhinted texts have none.
+    Null and empty texts have none.
     """
     rules, leads = signature_rules()
     table = F.array(*(F.struct(F.lit(k).alias("keyword"), F.lit(p).alias("pattern"), F.lit(label).alias("label"),
                                F.lit(n).alias("priority"), F.lit(c).alias("certainty"), F.lit(b).alias("base"))
                       for k, p, label, n, c, b in rules))
-    words = F.when(text.rlike(HINT), F.regexp_extract_all(F.translate(text, _CAPITALS, _SMALL), F.lit(WORD), F.lit(0))) \
+    words = F.when(can_match(text), F.regexp_extract_all(F.translate(text, _CAPITALS, _SMALL), F.lit(WORD), F.lit(0))) \
         .otherwise(F.array().cast("array<string>"))
 
     def matches(start: Column, window: Column) -> Column:
