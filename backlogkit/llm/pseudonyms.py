@@ -13,7 +13,7 @@ import datetime
 import hashlib
 import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,13 @@ NUMBERS = re.compile(r"""(?x)(?<![\w.])(?:
   | (?P<card>\d(?:[ -]?\d){12,18})(?!\d)
   | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4} | \+\d{8,15})(?!\d)
 )(?!\w)""")
+CARD = re.compile(r"\d(?:[ -]?\d){12,18}(?!\w)")
+SEPARATOR = re.compile("[ -]")
+IBAN_LENGTHS = {country: int(length) for length, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FO,GL,NL 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:PT,ST 26:IS,TR 27:FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HU,LB,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC").split())
+    for country in countries.split(",")}
 
 
 class Permutation:
@@ -76,6 +83,30 @@ def _refill(pattern: str, characters: str) -> str:
     return "".join(next(left) if c.isalnum() else c for c in pattern)
 
 
+def _stops(match: re.Match) -> list[int]:
+    """Where a value at the start of ``match`` can end: at its end or before a separator, the longest first."""
+    return [match.end(), *reversed([s.start() for s in SEPARATOR.finditer(match.string, match.start(), match.end())])]
+
+
+def _readings(match: re.Match, kind: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and stop of the values that a match of :data:`NUMBERS` can hold, the likeliest first.
+
+    Account and card numbers can have taken in a word or number beside them.
+    """
+    text, start = match.string, match.start()
+    if kind == "iban":
+        usual = IBAN_LENGTHS.get(text[start:start + 2])
+        for stop in sorted(_stops(match), key=lambda stop: len(text[start:stop].replace(" ", "")) != usual):
+            yield kind, start, stop
+    elif kind != "card":
+        yield kind, start, match.end()
+        return
+    for begin in [start, *(s.end() for s in SEPARATOR.finditer(text, start, match.end()))]:
+        if longest := CARD.match(text, begin):
+            for stop in _stops(longest):
+                yield "card", begin, stop
+
+
 class Pseudonyms:
     """Replace personal data in texts under one key."""
 
@@ -112,7 +143,7 @@ class Pseudonyms:
 
     def card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
-        if _luhn(digits[:-1]) != int(digits[-1]) or len(set(digits)) == 1:
+        if len(digits) < 13 or _luhn(digits[:-1]) != int(digits[-1]) or len(set(digits)) == 1:
             return None
         size = 10 ** (len(digits) - 1)
         lead = (lambda v: v >= size // 10) if digits[0] != "0" else (lambda v: v < size // 10)
@@ -186,14 +217,21 @@ class Pseudonyms:
                 return out
             return swap
 
-        def number(match: re.Match) -> str:
-            kind = next(k for k in KINDS if match.groupdict().get(k))
-            new = getattr(self, kind)(match[0])
-            counts[kind] += new is not None
-            return match[0] if new is None else new
+        def numbers(text: str) -> str:
+            parts, done, at = [], 0, 0
+            while match := NUMBERS.search(text, at):
+                at = match.end()
+                for kind, start, stop in _readings(match, next(k for k in KINDS if match.groupdict().get(k))):
+                    new = getattr(self, kind)(text[start:stop])
+                    if new is not None:
+                        counts[kind] += 1
+                        parts += [text[done:start], new]
+                        done = at = stop
+                        break
+            return "".join([*parts, text[done:]])
 
         if re.search(r"\d", text):
-            text = NUMBERS.sub(number, text)
+            text = numbers(text)
             text = SECRET.sub(counted("secret", self.secret), text) if re.search(r"[=:]", text) else text
         if "AKIA" in text or "ASIA" in text:
             text = ACCESS_KEY.sub(counted("secret", lambda m: m[1] + self._characters(m[2], "access key")), text)
