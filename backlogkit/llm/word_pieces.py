@@ -19,6 +19,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from itertools import chain
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,13 @@ class Pieces:
             else:
                 self.ids[piece], self.rank[piece] = i, -model.get_score(i)
                 self.texts.append(piece.replace(MARK, " ").encode())
+        #: Unigram scores are logarithms of probabilities, merge ranks are whole numbers.
+        self.summed = any(rank % 1 for rank in self.rank.values())
+        self.codes = {piece: _packed(i) for piece, i in self.ids.items()}
+        self.known: dict[str, bytes] = {}
+        if self.summed:
+            self.longest, self.unknown = max(map(len, self.rank)), max(self.rank.values()) + 10
+            return
         # Of each piece: what its last (first) letter grows through while it is merged, with the rank of each next step.
         self.right: dict[str, list[tuple[str, float]]] = {}
         self.left: dict[str, list[tuple[str, float]]] = {}
@@ -68,9 +76,7 @@ class Pieces:
                 self.right[piece] = self.left[piece] = [(piece, float("inf"))]
         # Every ending of a piece, and whether it is one itself.
         self.endings = {piece[i:]: piece[i:] in self.left for piece in self.left for i in range(len(piece) - 1)}
-        self.codes = {piece: _packed(i) for piece, i in self.ids.items()}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
 
     def merge(self, word: str, stop: str | None = None) -> list[str]:
         """Segment ``word`` by merging the best-ranked neighbours first; ``stop`` is a merge not to make."""
@@ -142,6 +148,24 @@ class Pieces:
         if len(apart) > REMEMBERED // 2:
             apart.clear()
 
+    def encode_words_by_score(self, words: Iterable[str]) -> None:
+        """Learn the piece ids of ``words`` in a unigram model: the segmentation with the highest sum of scores."""
+        before, rank = "", self.rank
+        cost, path = [0.0], [b""]  # up to each letter: the negative sum of scores, and the ids
+        for word in sorted(words):
+            shared = len(commonprefix([before, word]))
+            del cost[shared + 1:], path[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                sums = [(cost[start] + rank[word[start:end]], start) for start in range(max(0, end - self.longest), end)
+                        if word[start:end] in rank]
+                if word[end - 1] not in rank:
+                    sums.append((cost[end - 1] + self.unknown, end - 1))
+                least, start = min(sums)
+                cost.append(least)
+                path.append(path[start] + self.packed(word[start:end]))
+            self.known[word] = path[-1]
+            before = word
+
     def packed(self, piece: str) -> bytes:
         """The id of a piece as 32 bits; a character without a piece becomes the ids of its bytes."""
         ids = self.codes.get(piece)
@@ -152,7 +176,8 @@ class Pieces:
         marked = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.encode_words(set(chain.from_iterable(marked)) - self.known.keys())
+        learn = self.encode_words_by_score if self.summed else self.encode_words
+        learn(set(chain.from_iterable(marked)) - self.known.keys())
         for words in marked:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
 
