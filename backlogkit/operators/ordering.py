@@ -28,10 +28,10 @@ def _stored_in_order(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
 
 def ordered_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
-                 within: Sequence[str] = ()) -> DataFrame:
+                 within: Sequence[str] = (), rank_type: str = "int") -> DataFrame:
     """Add ``rank_col`` (1, 2, ...) following ``order``, restarting for each ``within`` group.
 
-    ``within`` columns must not be null.
+    ``within`` columns must not be null. Groups of over two billion rows need a ``rank_type`` of bigint.
     """
     rows = _stored_in_order(df, [*(F.col(c) for c in within), *order])
     stats = rows.groupBy("_part", *within).agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
@@ -39,7 +39,7 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     ranked = rows.join(offsets.select("_part", *within, "_offset", "_first"), ["_part", *within])
     rank = F.col("_offset") + F.col("_local") - F.col("_first") + 1
-    return ranked.withColumn(rank_col, rank.cast("int")).drop("_part", "_local", "_offset", "_first")
+    return ranked.withColumn(rank_col, rank.cast(rank_type)).drop("_part", "_local", "_offset", "_first")
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
