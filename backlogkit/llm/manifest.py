@@ -205,6 +205,6 @@ def audited(docs: DataFrame, received: Column, folder: str | None = None) -> Dat
                     "proof_sha256": [digest((path + row.top_path).replace(",", "")) for path in paths],
                     "folded_root": ends, "verified": [end == row.top_root for end in ends]})
 
-    proofs = blocks.drop("size", "root", "top").join(ways, ["tree", "block"]).join(tops, "tree")
+    proofs = blocks.drop("size", "root", "top").join(ways.join(tops, "tree"), ["tree", "block"])
     return proofs.mapInPandas(prove, "doc_id long, leaf string, subroot string, root string, proof_sha256 string, "
                                      "folded_root string, verified boolean")

@@ -13,29 +13,36 @@ import datetime
 import hashlib
 import re
 import secrets
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Letters and digits that permute among themselves, and those of hexadecimal numbers.
+ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+HEXADECIMAL = ("0123456789abcdef", "0123456789ABCDEF")
+#: Characters that permute as one number, at most.
+TOGETHER = 32
 KINDS = ("email", "secret", "ip", "date", "card", "iban", "national_id", "phone")
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-EMAIL = re.compile(r"(?<![\w.+-])([A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
-SECRET = re.compile(r"(?i)\b((?:api[_-]?|access[_-]?|secret[_-]?)?(?:token|secret|password|passwd|key)[\"']?\s*[:=]\s*[\"']?)"
-                    r"([A-Za-z0-9_+/-]{12,})")
+# Possessive repeats, and no match that begins inside a run: the time grows with the length of a text only.
+EMAIL = re.compile(r"(?<![\w.%+-])([A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
+SECRET = re.compile(r"(?ai)\b((?:api[_-]?|access[_-]?|secret[_-]?)?(?:token|secret|password|passwd|key)[\"']?\s*[:=]\s*[\"']?)"
+                    r"([A-Z0-9_+/-]{12,})")
 ACCESS_KEY = re.compile(r"(?<!\w)((?:AKIA|ASIA))([A-Z0-9]{16})(?!\w)")
 NUMBERS = re.compile(r"""(?x)(?<![\w.])(?:
-    (?P<iban>[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)
-  | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-  | (?P<date>\d{4}-\d{1,2}-\d{1,2} | \d{4}/\d{1,2}/\d{1,2} | \d{1,2}(?P<mark>[/.-])\d{1,2}(?P=mark)(?:19|20)\d{2})(?!\d)
-  | (?P<national_id>\d{3}-\d{2}-\d{4})(?![\d-])
-  | (?P<card>\d(?:[ -]?\d){12,18})(?!\d)
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4} | \+\d{8,15})(?!\d)
+    (?P<iban>[A-Z]{2}[0-9]{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?)
+  | (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?\d)
+  | (?P<date>[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} | [0-9]{4}/[0-9]{1,2}/[0-9]{1,2}
+      | [0-9]{1,2}(?P<mark>[/.-])[0-9]{1,2}(?P=mark)(?:19|20)[0-9]{2})(?!\d)
+  | (?P<national_id>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\d-])
+  | (?P<card>[0-9](?:[ -]?[0-9]){12,18})(?!\d)
+  | (?P<phone>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4} | \+[0-9]{8,15})(?!\d)
 )(?!\w)""")
-CARD = re.compile(r"\d(?:[ -]?\d){12,18}(?!\w)")
+CARD = re.compile(r"[0-9](?:[ -]?[0-9]){12,18}(?!\w)")
 SEPARATOR = re.compile("[ -]")
 IBAN_LENGTHS = {country: int(length) for length, countries in (part.split(":") for part in (
     "15:NO 16:BE 18:DK,FI,FO,GL,NL 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
@@ -113,19 +120,30 @@ class Pseudonyms:
     def __init__(self, key: bytes):
         self.permute = Permutation(key)
 
-    def _characters(self, text: str, kind: str) -> str:
-        """Permute letters among letters of their case and digits among digits, all places together."""
-        alphabets = ["0123456789" if c.isdigit() else "abcdefghijklmnopqrstuvwxyz" if c.islower() else
-                     "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for c in text if c.isalnum()]
-        value, size = 0, 1
-        for c, alphabet in zip((c for c in text if c.isalnum()), alphabets):
-            value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
-        value = self.permute(value, size, kind)
-        out = []
-        for alphabet in reversed(alphabets):
-            value, place = divmod(value, len(alphabet))
-            out.append(alphabet[place])
-        return _refill(text, "".join(reversed(out)))
+    def _characters(self, text: str, kind: str, alphabets: Sequence[str] = ALPHABETS) -> str:
+        """Permute every letter and digit within its own alphabet.
+
+        Up to :data:`TOGETHER` places permute as one number. Longer texts are dealt into even blocks, each under a
+        kind of its own that depends on all characters before it.
+        """
+        characters = "".join(filter(str.isalnum, text))
+        blocks = -(-len(characters) // TOGETHER)
+        edges = [len(characters) * i // max(blocks, 1) for i in range(blocks + 1)]
+        out, before = [], hashlib.blake2b(digest_size=16)
+        for start, stop in zip(edges, edges[1:]):
+            block = characters[start:stop]
+            own = [next(a for a in alphabets if c in a) for c in block]
+            value, size = 0, 1
+            for c, alphabet in zip(block, own):
+                value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
+            value = self.permute(value, size, f"{kind}:{before.hexdigest()}" if start else kind)
+            before.update(block.encode())
+            new = []
+            for alphabet in reversed(own):
+                value, place = divmod(value, len(alphabet))
+                new.append(alphabet[place])
+            out += reversed(new)
+        return _refill(text, "".join(out))
 
     def email(self, match: re.Match) -> str:
         """The name and the host permute together; the top-level domain stays."""
@@ -136,9 +154,9 @@ class Pseudonyms:
         value = match[2]
         if not re.search(r"\d", value):
             return match[0]
-        if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value):
-            new = f"{self.permute(int(value, 16), 16 ** len(value), 'hex'):0{len(value)}x}"
-            return match[1] + (new.upper() if re.search("[A-F]", value) else new)
+        for digits in HEXADECIMAL:
+            if not value.strip(digits):
+                return match[1] + self._characters(value, "hex", [digits])
         return match[1] + self._characters(value, "secret")
 
     def card(self, text: str) -> str | None:

@@ -3,13 +3,15 @@
 For each language a reference is built over all documents that pass the basic
 rules: the mean histogram of character classes and that of common words. A
 document is rejected when its Jensen-Shannon distance to the nearest reference
-is too large. Short documents have unsteady histograms, so words count only
-from a minimum length on.
+is too large: its own language, or one whose common words are listed, as some
+documents carry a wrong label. Short documents have unsteady histograms, so
+characters and words count only from minimum lengths on. In a language without
+a reference only the basic rules decide.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Common words of the supported languages.
+#: Common words of some languages; all languages are measured by them.
 COMMON_WORDS = {
     "en": "the of and to in a is that for was on with as by it are be this from at or an not have which",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an er so",
@@ -34,8 +36,10 @@ BYTE_CLASS = np.array([1 if b in b" \t\n\v\f\r" else 0 if b < 32 or b == 127 els
 SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
-#: From so many words on, common words count besides character classes.
-WORD_GUARD = 100
+#: Words from which the distances of character classes, and of common words, count.
+CLASS_GUARD, WORD_GUARD = 50, 100
+#: A language has a reference if so many documents pass the basic rules, and so many languages have one, the largest first.
+REFERENCE_DOCUMENTS, REFERENCES = 30, 1000
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.24, 0.345
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -68,8 +72,8 @@ def measure(text: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
     return counts, classes, np.array([*common, len(words) - sum(common)], "f8")
 
 
-def base_failed(n_words: int, n_repeat_words: int) -> bool:
-    return n_words < MIN_WORDS or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
+def base_failed(n_words: int, n_repeat_words: int, min_words: int = MIN_WORDS) -> bool:
+    return n_words < min_words or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
 
 
 def distance(histogram: np.ndarray, references: np.ndarray) -> np.ndarray:
@@ -84,63 +88,62 @@ def distance(histogram: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Mean histograms (classes, then common words) of every supported language over all documents.
+    """Mean histograms (classes, then common words) of the languages in ``lang``, over all documents.
 
-    Documents that fail the basic rules, or whose ``lang`` is null or not supported, don't count.
+    Documents that fail the basic rules, or have no ``lang``, don't count.
     """
     width = CLASSES + len(VOCABULARY) + 1
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {lang: np.zeros(width + 1) for lang in COMMON_WORDS}
+        sums: defaultdict[str, np.ndarray] = defaultdict(lambda: np.zeros(width + 1))
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 counts, classes, words = measure(text)
                 if not base_failed(counts[0], counts[4]):
-                    sums[lang] += np.concatenate([classes / classes.sum(), words / words.sum(), [1.0]])
-        yield pd.DataFrame({"lang": list(sums), "sums": list(sums.values())})
+                    sums[lang] += np.concatenate([[1.0], classes / classes.sum(), words / words.sum()])
+        yield pd.DataFrame({"lang": list(sums), "sums": pd.Series(list(sums.values()), dtype=object)}, dtype=object)
 
-    known = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")) \
-        .where(F.col("lang").isin(*COMMON_WORDS) & F.col("text").isNotNull())
-    totals = (known.mapInPandas(summed, "lang string, sums array<double>")
-              .select("lang", F.posexplode("sums").alias("at", "sum")).groupBy("lang", "at").agg(F.sum("sum").alias("sum")))
-    references = {lang: np.zeros(width + 1) for lang in COMMON_WORDS}
-    for row in totals.collect():  # supported languages times histogram places
-        references[row["lang"]][row["at"]] = row["sum"]
-    return {lang: r[:-1] / r[-1] for lang, r in references.items() if r[-1] > 0}
+    known = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang is not null and text is not null")
+    sums = known.mapInPandas(summed, "lang string, sums array<double>").groupBy("lang") \
+        .agg(*[F.sum(F.col("sums")[i]).alias(f"sum_{i}") for i in range(width + 1)])
+    largest = sums.where(F.col("sum_0") >= REFERENCE_DOCUMENTS).orderBy(F.col("sum_0").desc(), "lang").limit(REFERENCES)
+    return {lang: np.array(rest) / documents for lang, documents, *rest in largest.collect()}
 
 
-def judged(text: Column, references: dict[str, np.ndarray]) -> Column:
+def judged(text: Column, lang: Column, references: dict[str, np.ndarray], min_words: int = MIN_WORDS) -> Column:
     """A struct of the counts, ``base_failed``, both distances and ``kept`` for a text column.
 
-    Null and empty texts have zero counts and fail. Without any reference only the basic rules decide.
+    Null and empty texts have zero counts and fail, unless ``min_words`` is 0. Without a reference for its language,
+    or without a language, the basic rules alone decide on a text, and its distances are 0.
     """
-    table = np.array(list(references.values()))
+    listed = [references[lang] for lang in COMMON_WORDS if lang in references]
+    tables = {lang: np.array([reference, *listed]) for lang, reference in references.items()}
 
     @F.pandas_udf(", ".join(f"{m} long" for m in MEASURES)
                   + ", base_failed boolean, class_distance double, word_distance double, kept boolean")
-    def verdicts(texts: pd.Series) -> pd.DataFrame:
+    def verdicts(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         rows = []
-        for text in texts:
+        for text, lang in zip(texts, langs):
             counts, classes, words = measure(text)
-            failed = base_failed(counts[0], counts[4])
+            failed = base_failed(counts[0], counts[4], min_words)
             by_class = by_word = 0.0
-            if counts[0] and len(table):
-                by_class = float(distance(classes / classes.sum(), table[:, :CLASSES]).min())
-                by_word = float(distance(words / words.sum(), table[:, CLASSES:]).min())
-            far = by_class > MAX_CLASS_DISTANCE or counts[0] >= WORD_GUARD and by_word > MAX_WORD_DISTANCE
+            if counts[0] and lang in tables:
+                by_class = float(distance(classes / classes.sum(), tables[lang][:, :CLASSES]).min())
+                by_word = float(distance(words / words.sum(), tables[lang][:, CLASSES:]).min())
+            far = counts[0] >= CLASS_GUARD and by_class > MAX_CLASS_DISTANCE or counts[0] >= WORD_GUARD and by_word > MAX_WORD_DISTANCE
             rows.append((*counts, failed, by_class, by_word, not (failed or far)))
         return pd.DataFrame(rows, columns=[*MEASURES, "base_failed", "class_distance", "word_distance", "kept"])
 
-    return verdicts(text.cast("string"))
+    return verdicts(text.cast("string"), lang.cast("string"))
 
 
-def within_quality_rules(docs: DataFrame) -> DataFrame:
+def within_quality_rules(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows of ``docs`` that pass the rules; all columns stay as they are."""
-    return docs.where(judged(F.col("text"), language_references(docs))["kept"])
+    return docs.where(judged(F.col("text"), F.col("lang"), language_references(docs), min_words)["kept"])
 
 
 def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The counts, distances and verdict of every document."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    verdict = judged(F.col("text"), language_references(docs))
+    verdict = judged(F.col("text"), F.col("lang"), language_references(docs))
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
