@@ -19,8 +19,8 @@ def classify_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or too far from their language."""
-    return quality_rules.within_quality_rules(docs)
+    """Drop documents that are too repetitive or too far from their language. Short ones are fine for training."""
+    return quality_rules.within_quality_rules(docs, min_words=0)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
