@@ -10,6 +10,8 @@ period below unless given another one.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from backlogkit.operators import details as dt_ops
 from backlogkit.operators import diagnostics as dg
 from backlogkit.operators import filters as fl
 from backlogkit.operators import metrics as mt
+from backlogkit.operators import offices as of
+from backlogkit.operators import quarantine as qu
+from backlogkit.operators import repairs as rs
 from backlogkit.operators import reports as rp
 from backlogkit.operators import tracing as tr
 from backlogkit.operators.backlog import in_period
@@ -35,10 +40,11 @@ from backlogkit.params import FacetFilters, ReportPeriod
 from backlogkit.plans import backlog_build as bb
 from backlogkit.plans import dashboard as db
 from backlogkit.plans import snapshots as sn
+from backlogkit.plans import summaries as sm
 from backlogkit.session import new_run_dir, stored
 from backlogkit.sources import payloads as pl
 from backlogkit.sources.dimensions import allowlist_keys, client_entries, first_mapping_wins
-from backlogkit.sources.tables import read_table
+from backlogkit.sources.tables import read_table, spread_if_small
 
 #: Standard reporting period and clock of the packaged jobs.
 STANDARD_PERIOD = ReportPeriod.of("2025-01-01", "2026-06-30", "2026-06-20T12:00:00")
@@ -57,8 +63,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_lines")
 
 
+def _lines_to_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaning is bound by CPU, so a small table is dealt out to all cores first."""
+    return spread_if_small(_lines(spark, tables_dir))
+
+
 def _stages(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> bb.BacklogStages:
-    return bb.backlog_stages(_lines(spark, tables_dir), read_table(spark, tables_dir, "office_allowlist"),
+    return bb.backlog_stages(_lines_to_clean(spark, tables_dir), read_table(spark, tables_dir, "office_allowlist"),
                              read_table(spark, tables_dir, "client_map"), period)
 
 
@@ -79,7 +90,7 @@ def _kept(df: DataFrame, name: str) -> DataFrame:
 
 def build_backlog(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
     """Write cleaned lines, work orders, client orders and backlog; return the backlog."""
-    tables = bb.build_backlog(_lines(spark, tables_dir), read_table(spark, tables_dir, "office_allowlist"),
+    tables = bb.build_backlog(_lines_to_clean(spark, tables_dir), read_table(spark, tables_dir, "office_allowlist"),
                               read_table(spark, tables_dir, "client_map"), period,
                               new_run_dir(spark, "backlog"))
     return tables.backlog
@@ -132,9 +143,14 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sn.audited(_payloads(spark, tables_dir), new_run_dir(spark, "audit"))[1]
 
 
-def complete_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, audit = sn.audited(_payloads(spark, tables_dir), new_run_dir(spark, "audit"))
-    return _kept(sn.complete_snapshot(audit, read_table(spark, tables_dir, "expected_feeds")), "complete_snapshot")
+def complete_snapshot(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Which refreshes are complete, and whose snapshot is on view after each.
+
+    The latest complete snapshot is written to ``store``, see :func:`refresh_snapshot`; without one the earlier stays.
+    """
+    feeds = read_table(spark, tables_dir, "expected_feeds")
+    refresh = sn.refresh_snapshot(_payloads(spark, tables_dir), feeds, store or new_run_dir(spark, "refresh"))
+    return _kept(sn.complete_snapshot(refresh.audit, feeds), "complete_snapshot")
 
 
 def column_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +213,7 @@ def scan_extract_window(spark: SparkSession, tables_dir: str,
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _kept(cl.clean_lines(_lines(spark, tables_dir)), "clean_lines")
+    return _kept(cl.clean_lines(_lines_to_clean(spark, tables_dir)), "clean_lines")
 
 
 def classify_status_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +222,7 @@ def classify_status_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.normalize_timestamps(_lines(spark, tables_dir))
+    return cl.normalize_timestamps(_lines_to_clean(spark, tables_dir))
 
 
 def scrub_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +252,7 @@ def drop_cancelled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dg.date_parse_failures(_lines(spark, tables_dir))
+    return dg.date_parse_failures(_lines_to_clean(spark, tables_dir))
 
 
 def office_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,11 +260,24 @@ def office_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dg.unmatched_offices(cl.clean_lines(_lines(spark, tables_dir)),
+    return dg.unmatched_offices(cl.clean_lines(_lines_to_clean(spark, tables_dir)),
                                 allowlist_keys(read_table(spark, tables_dir, "office_allowlist")),
                                 client_entries(read_table(spark, tables_dir, "client_map")))
 
 
+def suggest_offices(spark: SparkSession, tables_dir: str, distance: int = 3, suggestions: int = 3) -> DataFrame:
+    """The nearest listed offices for each office that a list lacks."""
+    return of.suggest_offices(_kept(unmatched_offices(spark, tables_dir), "unmatched_offices"), office_allowlist(spark, tables_dir),
+                              client_map(spark, tables_dir), distance, suggestions)
+
+
+def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write faulty lines, with their faults, and sound ones to tables of their own; return the faults."""
+    lines = qu.with_faults(_lines_to_clean(spark, tables_dir))
+    checked = stored(lines.withColumn("faulty", F.col("faults") != ""), f"{new_run_dir(spark, 'checked-lines')}/lines", ["faulty"])
+    return checked.where("faulty").select("row_key", "source", "faults")
+
+
 # ---------------------------------------------------------------- consolidation
 
 def allowlisted_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,14 +382,14 @@ def elapsed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def held_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backlog rows with a named hold; every row when none has one."""
-    return rp.held_or_all(_backlog(spark, tables_dir)).select(
+    return rp.held_or_all(_kept(_backlog(spark, tables_dir), "backlog")).select(
         "client", "order_id", "hold_reason", "hold_start",
         F.col("hold_start").isNotNull().alias("has_start"))
 
 
 def hold_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail rows behind the hold reports, ranked in display order."""
-    return dt_ops.ranked_details(rp.held_or_all(_backlog(spark, tables_dir)))
+    return dt_ops.ranked_details(rp.held_or_all(_kept(_backlog(spark, tables_dir), "backlog")))
 
 
 def equipment_choices(spark: SparkSession, tables_dir: str, filters: FacetFilters = STANDARD_FILTERS) -> DataFrame:
@@ -368,6 +397,31 @@ def equipment_choices(spark: SparkSession, tables_dir: str, filters: FacetFilter
     return fl.equipment_choices(fl.apply_filters(_backlog(spark, tables_dir), filters))
 
 
+def backlog_cube(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
+    """The backlog figures for every combination of its dimensions, with all subtotals, as a written table."""
+    return _kept(mt.backlog_cube(_backlog(spark, tables_dir, period), period), "backlog_cube")
+
+
+def age_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and long ages and hold lengths, per client and overall."""
+    return mt.age_spread(elapsed_days(spark, tables_dir))
+
+
+def period_totals(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
+    """The orders of any run of months, from the monthly summaries that this job writes."""
+    return sm.period_totals(_kept(sm.monthly_summaries(_backlog(spark, tables_dir, period)), "monthly_summaries"), period)
+
+
+def time_to_close(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
+    """The share of orders still open after so many days, per maintenance type."""
+    return rs.time_to_close(_stages(spark, tables_dir, period).period_orders, period)
+
+
+def repeat_failures(spark: SparkSession, tables_dir: str, within_days: int = 30) -> DataFrame:
+    """Corrective orders opened soon after the last repair of the same equipment."""
+    return rs.repeat_failures(_kept(_stages(spark, tables_dir).client_orders, "client_orders"), within_days)
+
+
 def multi_client_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dg.multi_client_orders(_backlog(spark, tables_dir))
 
@@ -407,60 +461,76 @@ def facet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fl.facet_values(_stages(spark, tables_dir).period_orders)
 
 
-def filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stages = _stages(spark, tables_dir)
-    return fl.filter_summary(stages.backlog, fl.facet_values(stages.period_orders), STANDARD_FILTERS)
+def _period_orders_and_backlog(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both from one written table, so that the lines are read once."""
+    return bb.backlog_from_client_orders(_kept(_stages(spark, tables_dir).period_orders, "period_orders"), STANDARD_PERIOD)
+
+
+def filter_summary(spark: SparkSession, tables_dir: str, filters: FacetFilters = STANDARD_FILTERS) -> DataFrame:
+    period_orders, backlog = _period_orders_and_backlog(spark, tables_dir)
+    return fl.filter_summary(backlog, fl.facet_values(period_orders), filters)
+
 
+def facet_counts(spark: SparkSession, tables_dir: str, filters: FacetFilters = STANDARD_FILTERS) -> DataFrame:
+    """How many backlog orders each filter value would give under all other filters."""
+    period_orders, backlog = _period_orders_and_backlog(spark, tables_dir)
+    return fl.facet_counts(backlog, fl.facet_values(period_orders), filters)
 
-def filter_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.filter_facets(_backlog(spark, tables_dir), STANDARD_FILTERS) \
+
+def filter_facets(spark: SparkSession, tables_dir: str, filters: FacetFilters = STANDARD_FILTERS) -> DataFrame:
+    return fl.filter_facets(_backlog(spark, tables_dir), filters) \
         .select("client", "order_id", "maint_type", "hold_tag")
 
 
-def filter_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.filter_category(_backlog(spark, tables_dir), STANDARD_FILTERS.category) \
+def filter_category(spark: SparkSession, tables_dir: str, category: str = STANDARD_FILTERS.category) -> DataFrame:
+    return fl.filter_category(_backlog(spark, tables_dir), category) \
         .select("client", "order_id", "category")
 
 
-def filter_requisition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.filter_requisition(_backlog(spark, tables_dir), STANDARD_FILTERS.only_requisition) \
+def filter_requisition(spark: SparkSession, tables_dir: str, only: bool = STANDARD_FILTERS.only_requisition) -> DataFrame:
+    return fl.filter_requisition(_backlog(spark, tables_dir), only) \
         .select("client", "order_id")
 
 
-def search_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_facets(spark: SparkSession, tables_dir: str,
+                  searches: Sequence[tuple[str, str]] = (("equipment", "monit"), ("client", "REDE"))) -> DataFrame:
+    """The values that contain a text, for each (facet, text) in ``searches``."""
     facets = fl.facet_values(_stages(spark, tables_dir).period_orders)
-    return fl.search_facets(facets, "equipment", "monit").unionByName(fl.search_facets(facets, "client", "REDE"))
+    return functools.reduce(DataFrame.unionByName, [fl.search_facets(facets, facet, q) for facet, q in searches])
 
 
-def facet_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facets = fl.facet_values(_stages(spark, tables_dir).period_orders)
-    return fl.facet_selection(facets, "maint_type", list(STANDARD_FILTERS.maint_types))
+def facet_selection(spark: SparkSession, tables_dir: str, facet: str = "maint_type",
+                    selection: Sequence[str] = STANDARD_FILTERS.maint_types) -> DataFrame:
+    """The values of ``facet``, with whether a saved selection holds them."""
+    return fl.facet_selection(fl.facet_values(_stages(spark, tables_dir).period_orders), facet, list(selection))
 
 
 # ---------------------------------------------------------------- reports
 
-def backlog_by_client(spark: SparkSession, tables_dir: str, n: int = TOP_CLIENTS[0]) -> DataFrame:
-    return rp.backlog_by(_backlog(spark, tables_dir), "client", min(n, TOP_CLIENTS[1]))
+# Ranked reports show the largest groups first, or the smallest if ``ascending``.
 
+def backlog_by_client(spark: SparkSession, tables_dir: str, n: int = TOP_CLIENTS[0], ascending: bool = False) -> DataFrame:
+    return rp.backlog_by(_backlog(spark, tables_dir), "client", min(n, TOP_CLIENTS[1]), ascending)
 
-def backlog_by_type(spark: SparkSession, tables_dir: str, n: int = TOP_TYPES[0]) -> DataFrame:
-    return rp.backlog_by(_backlog(spark, tables_dir), "maint_type", min(n, TOP_TYPES[1]))
 
+def backlog_by_type(spark: SparkSession, tables_dir: str, n: int = TOP_TYPES[0], ascending: bool = False) -> DataFrame:
+    return rp.backlog_by(_backlog(spark, tables_dir), "maint_type", min(n, TOP_TYPES[1]), ascending)
 
-def backlog_by_equipment(spark: SparkSession, tables_dir: str, n: int = TOP_EQUIPMENT[0]) -> DataFrame:
-    return rp.backlog_by_equipment(_backlog(spark, tables_dir), min(n, TOP_EQUIPMENT[1]))
 
+def backlog_by_equipment(spark: SparkSession, tables_dir: str, n: int = TOP_EQUIPMENT[0], ascending: bool = False) -> DataFrame:
+    return rp.backlog_by_equipment(_backlog(spark, tables_dir), min(n, TOP_EQUIPMENT[1]), ascending)
 
-def backlog_by_hold(spark: SparkSession, tables_dir: str, n: int = TOP_HOLDS[0]) -> DataFrame:
-    return rp.backlog_by_hold(_backlog(spark, tables_dir), min(n, TOP_HOLDS[1]))
+
+def backlog_by_hold(spark: SparkSession, tables_dir: str, n: int = TOP_HOLDS[0], ascending: bool = False) -> DataFrame:
+    return rp.backlog_by_hold(_backlog(spark, tables_dir), min(n, TOP_HOLDS[1]), ascending)
 
 
 def backlog_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.backlog_by_month(_backlog(spark, tables_dir))
 
 
-def hold_duration(spark: SparkSession, tables_dir: str, n: int = TOP_HOLDS[0]) -> DataFrame:
-    return rp.hold_duration(_backlog(spark, tables_dir), STANDARD_PERIOD, min(n, TOP_HOLDS[1]))
+def hold_duration(spark: SparkSession, tables_dir: str, n: int = TOP_HOLDS[0], ascending: bool = False) -> DataFrame:
+    return rp.hold_duration(_backlog(spark, tables_dir), STANDARD_PERIOD, min(n, TOP_HOLDS[1]), ascending)
 
 
 def hold_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,8 +547,9 @@ def least_equipment(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
     return rp.ranked_breakdown(groups, "equipment", n, ascending=True, with_share_col=False)
 
 
-def order_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.order_months(_backlog(spark, tables_dir))
+def order_months(spark: SparkSession, tables_dir: str, by: str = "orders", ascending: bool = False) -> DataFrame:
+    """The months of the monthly report, ordered by their ``orders`` or by ``month``."""
+    return rp.order_months(_backlog(spark, tables_dir), by, ascending)
 
 
 def fill_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -535,6 +606,16 @@ def store_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/payloads").select(*st.PAYLOAD_COLUMNS)
 
 
+def late_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the watch over late responses on the landed ones, and return its figures."""
+    from backlogkit.streaming import lateness as la
+    from backlogkit.streaming import refresh as st
+
+    folder = new_run_dir(spark, "lateness")
+    la.watch_lateness(st.payload_stream(spark, f"{tables_dir}/feed_payloads.parquet"), folder, available_now=True).awaitTermination()
+    return la.lateness(spark, folder)
+
+
 def refresh_backlog(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
     """Run the refresh stream over the landed responses and return the published figures."""
     from backlogkit.streaming import refresh as st

@@ -1,6 +1,6 @@
 """Line cleaning: typed times, classified status, defaults, folded equipment, order ids.
 
-Lines are dealt out evenly first; all else is one projection per line.
+All of it is one projection per line, without a shuffle.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backlogkit.config import NOT_GIVEN, ROLE_COLUMNS
+from backlogkit.config import NOT_GIVEN
 from backlogkit.functions import (
     blank_to_null,
     classify_status,
@@ -78,15 +78,6 @@ CLEAN_COLUMNS = [
 ]
 
 
-#: What cleaning reads of a feed line.
-LINE_COLUMNS = ["row_key", "source", *ROLE_COLUMNS]
-
-
-def spread(lines: DataFrame) -> DataFrame:
-    """Deal lines out evenly by their key: cleaning is bound by CPU, and few large files would keep few cores busy."""
-    return lines.hint("rebalance", "row_key")
-
-
 def office_or_default(oficina: Column) -> Column:
     """Trimmed office, or the placeholder when missing or blank."""
     return F.coalesce(blank_to_null(oficina), F.lit(NOT_GIVEN))
@@ -139,14 +130,14 @@ def scrub_hold_dates(lines: DataFrame) -> DataFrame:
 
 def normalize_timestamps(lines: DataFrame) -> DataFrame:
     """row_key with the four times read from their mixed text forms."""
-    return with_parsed_times(spread(lines.select("row_key", *TIME_COLUMNS.values())), TIME_COLUMNS) \
+    return with_parsed_times(lines.select("row_key", *TIME_COLUMNS.values()), TIME_COLUMNS) \
         .select("row_key", *TIME_COLUMNS)
 
 
 def clean_lines(lines: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Every non-cancelled line, cleaned. ``keep`` carries extra columns (e.g. batch_id)."""
     status = classify_status(F.col("situacao"))
-    projected = spread(lines.select(*keep, *LINE_COLUMNS)).select(
+    projected = lines.select(
         *keep,
         "row_key",
         "source",

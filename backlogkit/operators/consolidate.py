@@ -25,19 +25,22 @@ def _mode(col: Column) -> Column:
     return F.mode(col, deterministic=True)
 
 
-def order_aggregates() -> dict[str, Column]:
-    """Order column → aggregate over its lines."""
+def order_aggregates(among: Column | None = None) -> dict[str, Column]:
+    """Order column → aggregate over its lines, or over those for which ``among`` is true."""
+    def line(name: str) -> Column:
+        return F.col(name) if among is None else F.when(among, F.col(name))
+
     return {
-        "opened_at": F.min("opened_at"),
-        "closed_at": F.max("closed_at"),
-        "status": status_from_rank(F.min(status_rank(F.col("status")))),
-        "maint_type": _mode(F.col("maint_type")),
-        "equipment": F.coalesce(_mode(F.nullif(F.col("equipment"), F.lit(""))), F.lit(EQUIPMENT_NOT_GIVEN)),
-        "has_requisition": F.coalesce(F.bool_or(F.col("requisition") != ""), F.lit(False)),
-        "hold_reason": F.coalesce(_mode(F.nullif(F.col("hold_reason"), F.lit(""))), F.lit("")),
-        "sources": F.array_join(F.array_sort(F.collect_set("source")), ", "),
-        "hold_start": F.min("hold_start"),
-        "hold_end": F.max("hold_end"),
+        "opened_at": F.min(line("opened_at")),
+        "closed_at": F.max(line("closed_at")),
+        "status": status_from_rank(F.min(status_rank(line("status")))),
+        "maint_type": _mode(line("maint_type")),
+        "equipment": F.coalesce(_mode(F.nullif(line("equipment"), F.lit(""))), F.lit(EQUIPMENT_NOT_GIVEN)),
+        "has_requisition": F.coalesce(F.bool_or(line("requisition") != ""), F.lit(False)),
+        "hold_reason": F.coalesce(_mode(F.nullif(line("hold_reason"), F.lit(""))), F.lit("")),
+        "sources": F.array_join(F.array_sort(F.collect_set(line("source"))), ", "),
+        "hold_start": F.min(line("hold_start")),
+        "hold_end": F.max(line("hold_end")),
     }
 
 

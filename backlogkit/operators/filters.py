@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backlogkit.functions.status import ON_HOLD, OPEN
 from backlogkit.operators.backlog import hold_tag_of
 from backlogkit.operators.ordering import ordered_rank
 from backlogkit.operators.reports import equipment_value
@@ -75,6 +76,36 @@ def filter_summary(backlog: DataFrame, values: DataFrame, filters: FacetFilters)
     return values.agg(*counts).withColumn("rows", rows.cast("bigint"))
 
 
+def facet_counts(backlog: DataFrame, values: DataFrame, filters: FacetFilters) -> DataFrame:
+    """For every filter value, the backlog orders it would give under all other filters.
+
+    ``values`` are those of :func:`facet_values`; the two categories are added. A row counts for every facet if it
+    passes all filters, and for a single one if only that facet's own filter stops it, so one pass over the
+    backlog serves all facets.
+    """
+    own = {facet: (value, F.lit(True) if selection is None else F.lit(False) if not selection else
+                   value.isin(sorted(set(selection))))
+           for facet, value in facets().items() for selection in [filters.lists()[facet]]}
+    category = F.col("category")
+    own["category"] = category, F.lit(True) if filters.category == "all" else category == filters.category
+    passed = filter_requisition(backlog, filters.only_requisition).select("order_id", *[
+        F.struct(F.lit(facet).alias("facet"), value.alias("value"), passes.alias("passes")).alias(facet)
+        for facet, (value, passes) in own.items()])
+    checks = F.array(*own)
+    failed = F.size(F.filter(checks, lambda c: ~c["passes"]))
+    counted = passed.select("order_id", F.inline(F.filter(checks, lambda c: (failed == 0) | ((failed == 1) & ~c["passes"])))) \
+        .groupBy("facet", "value").agg(F.count_distinct("order_id").alias("orders"))
+    offered = values.select("facet", "value").unionByName(values.sparkSession.createDataFrame(
+        [("category", OPEN), ("category", ON_HOLD)], "facet string, value string"))
+    selected = F.lit(True)
+    for facet, selection in {**filters.lists(), "category": None if filters.category == "all" else [filters.category]}.items():
+        if selection is not None:
+            chosen = F.col("value").isin(sorted(set(selection))) if selection else F.lit(False)
+            selected = selected & ((F.col("facet") != facet) | chosen)
+    return offered.join(counted, ["facet", "value"], "left").select(
+        "facet", "value", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), selected.alias("selected"))
+
+
 def search_facets(values: DataFrame, facet: str, q: str) -> DataFrame:
     """Values of ``facet`` containing ``q`` literally, ignoring case but not accents."""
     return (values.where((F.col("facet") == facet) & F.lower("value").contains(q.lower()))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from backlogkit.params import ReportPeriod
 
@@ -79,3 +80,48 @@ def approx_by_client(backlog: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per-client HyperLogLog++ estimate of distinct order ids; clients are exact."""
     return backlog.groupBy("client").agg(
         F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_estimate"))
+
+
+#: What the figures of :func:`backlog_cube` can be broken down by.
+CUBE_DIMENSIONS = ("client", "maint_type", "hold_tag", "opened_month")
+
+
+def backlog_cube(backlog: DataFrame, period: ReportPeriod, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
+    """Orders, overdue orders and mean age for every combination of the dimensions and every subtotal.
+
+    A dimension is null where a subtotal runs over all its values. An order id under several clients counts once in
+    each subtotal. Such ids are few: all other orders are summed up per cell first, so that only cells and shared
+    ids are multiplied by the number of subtotals.
+    """
+    clients = F.count("*").over(Window.partitionBy("order_id"))
+    age = F.timestamp_diff("MICROSECOND", F.col("opened_at"), period.as_of_ts).cast("decimal(38,0)")
+    rows = backlog.select(*dimensions, F.when(clients > 1, F.col("order_id")).alias("shared_id"), age.alias("age"),
+                          (F.col("opened_at") < _month_start_ts(period.as_of_ts)).cast("int").alias("late"))
+    cells = rows.groupBy(*dimensions, "shared_id").agg(
+        F.count("*").alias("rows"), F.sum("late").alias("late"), F.sum("age").alias("age"))
+    single = F.col("shared_id").isNull()
+
+    def ids(single_orders: Column, shared_id: Column) -> Column:
+        return F.coalesce(F.sum(F.when(single, single_orders)), F.lit(0)) + F.count_distinct(shared_id)
+
+    figures = cells.cube(*dimensions).agg(
+        ids(F.col("rows"), F.col("shared_id")).cast("bigint").alias("orders"),
+        ids(F.col("late"), F.when(F.col("late") > 0, F.col("shared_id"))).cast("bigint").alias("overdue"),
+        (F.sum("age").cast("double") / F.sum("rows") / _MICROS_PER_DAY).alias("mean_age_days"))
+    return figures.select(*dimensions, "orders", "overdue", "mean_age_days")
+
+
+def age_spread(lengths: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Median and 90th percentile of order age and hold length per client, and overall with a null client.
+
+    ``lengths`` has client, age_days and hold_days. Percentiles come from sketches that merge across tasks; their
+    rank is off by one in ``accuracy`` at most.
+    """
+    def spread(column: str) -> Column:
+        return F.percentile_approx(column, [0.5, 0.9], accuracy)
+
+    groups = lengths.rollup("client").agg(
+        F.count("*").alias("orders"), F.count("hold_days").alias("held"), spread("age_days").alias("age"),
+        spread("hold_days").alias("hold"))
+    return groups.select("client", "orders", "held", F.col("age")[0].alias("age_median"), F.col("age")[1].alias("age_p90"),
+                         F.col("hold")[0].alias("hold_median"), F.col("hold")[1].alias("hold_p90"))

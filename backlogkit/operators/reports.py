@@ -60,17 +60,17 @@ def ranked_breakdown(groups: DataFrame, dim: str, n: int, ascending: bool = Fals
     return ranked.select(*cols)
 
 
-def backlog_by(backlog: DataFrame, dim: str, n: int) -> DataFrame:
+def backlog_by(backlog: DataFrame, dim: str, n: int, ascending: bool = False) -> DataFrame:
     """Orders and share per ``dim``, top ``n``."""
-    return ranked_breakdown(group_orders(backlog, dim), dim, n)
+    return ranked_breakdown(group_orders(backlog, dim), dim, n, ascending)
 
 
-def backlog_by_equipment(backlog: DataFrame, n: int) -> DataFrame:
-    return ranked_breakdown(group_orders(backlog, "equipment", equipment_value()), "equipment", n)
+def backlog_by_equipment(backlog: DataFrame, n: int, ascending: bool = False) -> DataFrame:
+    return ranked_breakdown(group_orders(backlog, "equipment", equipment_value()), "equipment", n, ascending)
 
 
-def backlog_by_hold(backlog: DataFrame, n: int) -> DataFrame:
-    return ranked_breakdown(group_orders(held(backlog), "hold_reason"), "hold_reason", n)
+def backlog_by_hold(backlog: DataFrame, n: int, ascending: bool = False) -> DataFrame:
+    return ranked_breakdown(group_orders(held(backlog), "hold_reason"), "hold_reason", n, ascending)
 
 
 def month_counts(backlog: DataFrame) -> DataFrame:
@@ -97,10 +97,11 @@ def backlog_by_month(backlog: DataFrame) -> DataFrame:
                          "orders", "share")
 
 
-def order_months(backlog: DataFrame) -> DataFrame:
-    """Months of the monthly report ranked busiest first, ties by month."""
+def order_months(backlog: DataFrame, by: str = "orders", ascending: bool = False) -> DataFrame:
+    """Months of the monthly report ranked by their ``orders`` (busiest first) or by ``month``, ties by month."""
     months = month_counts(backlog)
-    rank = F.row_number().over(Window.orderBy(F.col("orders").desc(), F.col("month").asc())).cast("int")
+    measure = F.col(by).asc() if ascending else F.col(by).desc()
+    rank = F.row_number().over(Window.orderBy(measure, F.col("month").asc())).cast("int")
     return months.select(rank.alias("rank"), "month", "orders")
 
 
@@ -134,10 +135,11 @@ def hold_stats(backlog: DataFrame, period: ReportPeriod) -> DataFrame:
     return stats.withColumn("mean_days", F.bround(mean, 1).cast("double")).drop("_micros")
 
 
-def hold_duration(backlog: DataFrame, period: ReportPeriod, n: int) -> DataFrame:
+def hold_duration(backlog: DataFrame, period: ReportPeriod, n: int, ascending: bool = False) -> DataFrame:
     """Mean hold days per reason, longest first, top ``n``."""
     stats = hold_stats(backlog, period).where(F.col("started") > 0)
-    ranked = top_rows(stats, [F.col("mean_days").desc(), F.col("hold_reason").asc()], n)
+    measure = F.col("mean_days").asc() if ascending else F.col("mean_days").desc()
+    ranked = top_rows(stats, [measure, F.col("hold_reason").asc()], n)
     return ranked.select("rank", "hold_reason", "mean_days")
 
 

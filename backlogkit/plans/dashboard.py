@@ -1,8 +1,9 @@
 """Publish one refresh of the dashboard: the KPI record and every report, together.
 
-Each report is written as its own table under the refresh folder; a manifest
-listing them is written last, so a reader that finds the manifest finds every
-table of that refresh complete, and a reader never sees half a refresh.
+All reports are written in one pass, each to a folder of its own
+(``reports/report=client``, ...), which can be read as a table by itself. A
+manifest is written last, so a reader that finds the manifest finds every
+report of that refresh complete, and a reader never sees half a refresh.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from backlogkit.operators.metrics import kpis
 from backlogkit.operators.reports import dashboard_rows
@@ -19,7 +19,6 @@ from backlogkit.params import ReportPeriod
 from backlogkit.session import stored
 
 MANIFEST = "_manifest"
-REPORTS = ("client", "type", "equipment", "hold", "month", "hold_duration")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -34,10 +33,7 @@ def publish(backlog: DataFrame, period: ReportPeriod, folder: str,
     """Write KPIs and all report rows under ``folder``; the manifest goes last."""
     spark = backlog.sparkSession
     figures = stored(kpis(backlog, period), f"{folder}/kpis")
-    rows = stored(dashboard_rows(backlog, period), f"{folder}/all_reports") \
-        .select("report", "label", "rank", "orders", "share", "mean_days")
-    for report in REPORTS:
-        rows.where(F.col("report") == report).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{report}")
+    rows = stored(dashboard_rows(backlog, period), f"{folder}/reports", partition_by=["report"])
     stamp = published_at or dt.datetime.now()
     spark.createDataFrame(
         [(stamp, period.start, period.end, period.as_of)],

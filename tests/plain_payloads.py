@@ -75,6 +75,14 @@ def text(value):
     return value if isinstance(value, str) else json.dumps(value)
 
 
+def served_records(folder: str) -> dict[str, dict]:
+    """The records of the latest complete batch as delivered, by row key."""
+    done, per, all_attempts = complete_batches(folder), audit(folder), attempts(folder)
+    return {f"{s}:{b}:{info['ok_attempt']}:{pos}": record for (b, s), info in per.items()
+            if done and b == done[-1] and info["ok_attempt"] is not None
+            for pos, record in enumerate(all_attempts[b, s, info["ok_attempt"]]["elements"]) if isinstance(record, dict)}
+
+
 def served_lines(folder: str) -> list[dict]:
     done = complete_batches(folder)
     if not done:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 
 import pyarrow as pa
@@ -11,6 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from backlogkit import jobs
+from backlogkit.operators.clean import clean_lines
+from backlogkit.operators.consolidate import consolidate_orders
 from backlogkit.operators.ordering import ordered_rank, running_max_before_or_at
 from backlogkit.params import FacetFilters
 from backlogkit.plans import snapshots as sn
@@ -168,3 +172,22 @@ def test_hold_details_list_held_orders_or_all(spark, data_root):
 
     free = jobs.build_backlog(spark, tables).withColumn("hold_reason", F.lit(""))
     assert held_or_all(free).count() == len(backlog)
+
+
+def explained(df):
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()
+
+
+def test_cleaning_moves_no_line_and_consolidation_moves_it_once(spark, data_root):
+    clean = clean_lines(read_table(spark, f"{data_root}/sf0.001", "order_lines"))
+    assert explained(clean).count("Exchange") == 0
+    assert explained(consolidate_orders(clean)).count("Exchange") == 1
+
+
+def test_jobs_read_the_lines_once(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    assert explained(jobs.reconcile_feeds(spark, tables)).count("order_lines.parquet") == 1
+    for job in (jobs.held_orders, jobs.hold_details, jobs.filter_summary, jobs.facet_counts):  # from a table written once
+        assert not any("order_lines" in file for file in job(spark, tables).inputFiles())

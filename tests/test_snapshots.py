@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from backlogkit import jobs
+from backlogkit.config import FEED_COLUMNS
+from backlogkit.functions import normalize_header
+from backlogkit.plans import snapshots
+from backlogkit.sources import payloads
+from backlogkit.sources.tables import read_table
 from tests import plain_payloads
 
 
@@ -41,3 +49,43 @@ def test_feed_reliability_sums(spark, folder):
     for r in jobs.feed_reliability(spark, folder).collect():
         assert r["ok"] + r["empty"] + r["http_error"] + r["exception"] == r["attempts"]
         assert r["loaded"] <= r["batches"]
+
+
+def test_records_of_both_feeds_by_column(spark, folder):
+    records = plain_payloads.served_records(folder)
+    written = spark.createDataFrame([(h,) for h in {h for r in records.values() for h in r}], "header string")
+    names = {r["header"]: r["name"] for r in written.select("header", normalize_header("header").alias("name")).collect()}
+    want = {key: {c: None for c in FEED_COLUMNS} | {names[h]: plain_payloads.text(v) for h, v in record.items()}
+            for key, record in records.items()}
+    found = {r["row_key"]: {c: r[c] for c in r.asDict() if c not in ("batch_id", "source", "row_key")}
+             for r in jobs.union_sources(spark, folder).collect()}
+    assert found == want and want
+
+
+def test_numbers_come_as_written(spark):
+    # Made-up records with numbers in several forms, and texts that look like members.
+    bodies = [r'[{"a": 1.50, "b":1E5 , "c":"x: 5, \"q\": 7", "d":-0.0, "e": ": 5 apples", "f":"\\", "g": 12345678901234567890123}]',
+              r'{"rows": [{"k\"": 3.10, "z": null, "t": true}, 7.50, "x"], "total": 5}', '[{"a": 1.5}', '[{"a": 1.5}] x']
+    rows = [(i, "A", 1, 200, dt.datetime(2026, 6, 1), body) for i, body in enumerate(bodies)]
+    landed = spark.createDataFrame(rows, "batch_id long, source string, attempt int, http_status int, fetched_at timestamp_ntz, body string")
+    found = {r["batch_id"]: r["record"] for r in payloads.records(landed).collect()}
+    assert found == {0: {"a": "1.50", "b": "1E5", "c": 'x: 5, "q": 7', "d": "-0.0", "e": ": 5 apples", "f": "\\",
+                         "g": "12345678901234567890123"}, 1: {'k"': "3.10", "z": None, "t": "true"}}
+
+
+def test_completeness_leaves_the_latest_complete_snapshot_in_the_store(spark, folder, tmp_path):
+    store, tables = f"{tmp_path}/store", f"{tmp_path}/tables"
+    jobs.complete_snapshot(spark, folder, store).collect()
+    feeds = read_table(spark, folder, "expected_feeds")
+    for name in ("expected_feeds", "feed_payloads"):  # a later refresh in which every feed fails
+        df = read_table(spark, folder, name)
+        df = df.withColumn("http_status", F.lit(503)).withColumn("batch_id", F.col("batch_id") + 10_000) if name == "feed_payloads" else df
+        df.write.parquet(f"{tables}/{name}.parquet")
+    later = jobs.complete_snapshot(spark, tables, store)
+    assert later.where("complete or served_batch_id is not null").count() == 0
+    view = snapshots.refresh_snapshot(read_table(spark, tables, "feed_payloads"), feeds, store)
+    done = plain_payloads.complete_batches(folder)
+    assert view.served_batch_id == done[-1]
+    assert view.lines.count() == len(plain_payloads.served_lines(folder))
+    folders = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{store}/refreshes").select("path")
+    assert folders.where(F.col("path").contains(f"/snapshot/batch_id={done[-1]}/")).count() > 0
