@@ -65,7 +65,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _lines_to_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning is bound by CPU, so a small table is dealt out to all cores first."""
-    return spread_if_small(_lines(spark, tables_dir))
+    return spread_if_small(_lines(spark, tables_dir), "row_key")
 
 
 def _stages(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> bb.BacklogStages:
@@ -627,3 +627,15 @@ def refresh_backlog(spark: SparkSession, tables_dir: str, period: ReportPeriod =
                        read_table(spark, tables_dir, "client_map"), period, available_now=True) \
         .awaitTermination()
     return st.published_figures(spark, folder)
+
+
+def sync_backlog(spark: SparkSession, tables_dir: str, period: ReportPeriod = STANDARD_PERIOD) -> DataFrame:
+    """Run the stored backlog through all landed responses, and return its rows."""
+    from backlogkit.streaming import refresh as st
+    from backlogkit.streaming import sync as sy
+
+    folder = new_run_dir(spark, "synced-backlog")
+    dimensions = [read_table(spark, tables_dir, name) for name in ("expected_feeds", "office_allowlist", "client_map")]
+    sy.sync_backlog(st.payload_stream(spark, f"{tables_dir}/feed_payloads.parquet"), folder, *dimensions, period,
+                    available_now=True).awaitTermination()
+    return sy.synced_backlog(spark, folder)

@@ -26,13 +26,13 @@ def require_columns(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Deal out a table that is read by no more tasks than there are cores, as a small file is by one.
+def spread_if_small(df: DataFrame, key: str) -> DataFrame:
+    """Deal out a table by ``key`` if it is read by no more tasks than there are cores, as a small file is by one.
 
     Larger tables stay as they are read: their files already keep every core busy.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() <= cores else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
