@@ -81,14 +81,39 @@ FAMILIES = [
 #: Phrases that always count, wherever their words stand one after another, and their labels.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+#: Sentences that stand in the texts of licences, from a telling word on, and the licences they belong to.
+SENTENCES = [
+    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
+    ("permission is hereby granted free of charge to any person or organization obtaining a copy of the software", "boost-1.0"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee", "isc"),
+    ("permission to use copy modify and distribute this software for any purpose with or without fee", "isc"),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
+    ("redistributions in binary form must reproduce the above copyright notice", "bsd"),
+    ("endorse or promote products derived from this software without specific prior written permission", "bsd-3-clause"),
+    ("acknowledgement this product includes software developed by the university of california", "bsd-4-clause"),
+    ("applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", "apache-2.0"),
+    ("redistribute it and or modify it under the terms of the gnu general public license", "gpl"),
+    ("redistribute it and or modify it under the terms of the gnu lesser general public license", "lgpl"),
+    ("redistribute it and or modify it under the terms of the gnu affero general public license", "agpl"),
+    ("redistribute it freely subject to the following restrictions", "zlib"),
+    ("unencumbered software released into the public domain", "unlicense"),
+    ("waived all copyright and related or neighboring rights", "cc0"),
+    ("waived all copyright and related or neighbouring rights", "cc0"),
+]
+
 _VERBS = "licensed|licenced|released|distributed|available|published|provided|covered"
+#: Words that can stand between "under" and a licence, besides numbers and the names of other licences.
+_BETWEEN = "|".join(sorted({*"a an the terms conditions of and or either both any following standard permissive open source version v".split(),
+                            "licenses", "licences", *(w for _, names, _ in FAMILIES for w in names.replace("|", " ").split())}))
 #: Statements around a name: pattern before it, the words it can begin with, priority (1 wins), certainty.
 STATEMENTS = [
     ("spdx license identifier ", ["spdx"], 1, 1.0),
-    (f"(?:dual )?(?:{_VERBS}) (?:\\S+ ){{0,3}}(?:under|by) (?:\\S+ ){{0,5}}?", ["dual", *_VERBS.split("|")], 1, 0.95),
+    (f"(?:dual )?(?:{_VERBS}) (?:\\S+ ){{0,3}}(?:under|subject to|by the terms of) (?:(?:{_BETWEEN}|v?[0-9]+) ){{0,6}}?",
+     ["dual", *_VERBS.split("|")], 1, 0.95),
     ("", [], 2, 0.8),
 ]
 BASE_PRIORITY, BASE_CERTAINTY = 3, 0.6
+SENTENCE_PRIORITY, SENTENCE_CERTAINTY = 1, 0.9
 WINDOW = 24
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -102,19 +127,20 @@ def _stands_alone(name: str) -> bool:
 
 
 def can_match(text: Column) -> Column:
-    """Whether a text holds what some rule needs: a name that stands alone, an SPDX tag, or a verb that leads to a name.
+    """Whether a text holds what some rule needs: a name that stands alone, an SPDX tag, a verb that leads to a name, or
+    the beginning of a sentence.
 
     Plain searches for single words come first, as most texts hold none of them.
     """
     names = [n for _, family, _ in FAMILIES for n in family.split("|")]
     marks, verbs = ["licen", "gpl", "spdx"], _VERBS.split("|")
     pairs = sorted({" ".join(n.split()[:2]) for n in [*filter(_stands_alone, names), *BASE_PHRASES]
-                    if not any(mark in n for mark in marks)})
+                    if not any(mark in n for mark in marks)} | {" ".join(s.split()[:4]) for s, _ in SENTENCES})
 
     def spaced(phrases: list[str]) -> str:
         return "(?:" + "|".join(phrases).replace(" ", _GAP) + ")"
 
-    stated = f"{spaced(verbs)}{_GAP}(?:{WORD}{_GAP}){{0,3}}(?:under|by){_GAP}(?:{WORD}{_GAP}){{0,5}}{spaced(names)}"
+    stated = f"{spaced(verbs)}{_GAP}(?:{WORD}{_GAP}){{0,3}}(?:under|subject|by){_GAP}(?:{WORD}{_GAP}){{0,9}}{spaced(names)}"
 
     def holds(small: Column) -> Column:
         def any_of(words: list[str]) -> Column:
@@ -146,8 +172,12 @@ def signature_rules() -> tuple[list[tuple[str, str, str, int, float, bool]], lis
                 for version in versions.split():
                     whole, _, part = version.partition(".")
                     number = f"{whole}(?: 0)?" if part == "0" else f"{whole} {part}"
-                    rules.append((keyword, f"{named}(?: license)?(?: international)?(?: (?:version|ver|v))? v?{number})(?= )",
+                    rules.append((keyword, f"{named}(?:v|(?: license)?(?: international)?(?: (?:version|ver|v))? v?){number})(?= )",
                                   f"{label}-{version}", priority, certainty, False))
+                    leads.update(f"{n}v{whole}" for n in own if not before and " " not in n)
+    for sentence, label in SENTENCES:
+        leads.add(sentence.split()[0])
+        rules.append((sentence, f"^({sentence})(?= )", label, SENTENCE_PRIORITY, SENTENCE_CERTAINTY, False))
     for phrase, label in BASE_PHRASES.items():
         leads.add(phrase.split()[0])
         rules.append((phrase, f"^({phrase})(?= )", label, BASE_PRIORITY, BASE_CERTAINTY, True))

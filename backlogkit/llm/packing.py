@@ -13,7 +13,7 @@ are the training sequences.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -42,11 +42,17 @@ class Encoder:
     def __init__(self, folder: str):
         import tiktoken
 
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._file = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self._file, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        # The file writes every byte as a letter: printable ones as themselves, the others as letters from 256 on.
+        printable = [b for b in range(256) if chr(b).isprintable() and b != 32]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if i != END_OF_TEXT_ID}
         self._fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                        special_tokens={END_OF_TEXT: END_OF_TEXT_ID})
-        self._folder, self._plain = folder, None
+        self._plain = None
 
     def __call__(self, text: str) -> np.ndarray:
         try:
@@ -57,7 +63,7 @@ class Encoder:
         if self._plain is None:
             from tokenizers import Tokenizer
 
-            self._plain = Tokenizer.from_file(os.path.join(self._folder, "byte_bpe_50k.json"))
+            self._plain = Tokenizer.from_file(self._file)
         return np.array(self._plain.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 80
-#: Labelled documents to learn from, at most.
-TRAINING_DOCUMENTS = 6000
+#: Labelled documents to learn from, at most, and passages of each, evenly spread. Scores use all passages.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 6000, 300
 ENCODED, GATES = 12, 8
 GOOD_FROM = 0.3
 
@@ -133,7 +133,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
-        return pd.Series([document_measures(t).ravel() for t in texts])
+        bags = [document_measures(t) for t in texts]
+        return pd.Series([bag[::-(-len(bag) // TRAINING_PASSAGES)].ravel() for bag in bags])
 
     rows = (docs.select(F.col("doc_id"), F.col("text").cast("string")).join(sample, F.col("doc_id") == F.col("labelled_id"))
             .select("doc_id", "quality", measured("text").alias("measures")).limit(2 * most).collect())

@@ -11,6 +11,8 @@ count as what they are, pieces of a payload.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,18 +24,23 @@ BLANK = "\r\n\r\n"
 CUT = BLANK + MAGIC
 #: Payloads of at least so many bytes are stored once; equal ones refer to that record.
 REVISIT_BYTES = 1000
+#: What a revisit record says of itself: its payload has the digest of the one it refers to.
+SAME_DIGEST = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_BYTES) -> None:
+def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_BYTES,
+                   written_at: dt.datetime | None = None) -> None:
     """Write a record for every row of ``pages`` (page_id, url, html) to new compressed archives in ``folder``.
 
     Of equal payloads of at least ``revisit_bytes`` the one with the largest ``page_id`` is stored, the others
-    are revisit records without a payload. Null payloads are empty.
+    are revisit records without a payload. Null payloads are empty. All records carry the time ``written_at``, by
+    default now.
     """
+    date = (written_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     stored = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     large = stored.where(F.octet_length("payload") >= revisit_bytes).select("page_id", F.sha1("payload").alias("digest"))
@@ -47,7 +54,9 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
     header = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(again, F.lit("revisit")).otherwise(F.lit("response")),
         F.lit("\r\nWARC-Record-ID: "), _record_id(F.col("page_id")),
-        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: "), _record_id(F.col("refers_to")))).otherwise(F.lit("")),
+        F.lit(f"\r\nWARC-Date: {date}"),
+        F.when(again, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_DIGEST}\r\nWARC-Refers-To: "), _record_id(F.col("refers_to"))))
+        .otherwise(F.lit("")),
         F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(block).cast("string"), F.lit(BLANK))
@@ -78,8 +87,8 @@ def candidates(spark: SparkSession, folder: str) -> DataFrame:
     payload = F.col("content").substr(F.lit(1), F.col("length").cast("int"))
     rows = parsed.withColumn("length", length).select(
         "file", "block", "at", "size", "length", F.octet_length("header").cast("long").alias("header_size"),
-        _header("WARC-Type", r"(\w+)").alias("record_type"), _header("WARC-Record-ID", r"<urn:page:(-?\d*)>").alias("page"),
-        _header("WARC-Refers-To", r"<urn:page:(-?\d+)>").alias("refers"),
+        _header("WARC-Type", r"(\w+)").alias("record_type"), _header("WARC-Record-ID", "<([^>\r\n]*)>").alias("record_id"),
+        _header("WARC-Refers-To", "<([^>\r\n]*)>").alias("refers_to"), _header("WARC-Target-URI", "([^\r\n]*)").alias("url"),
         F.when(F.octet_length("content") >= F.col("length"), F.sha1(payload)).alias("digest"))
     order = Window.partitionBy("file").orderBy("block", "at")
     before = F.coalesce(F.sum(F.col("size") + len(CUT)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -113,47 +122,60 @@ def reachable(rows: DataFrame) -> DataFrame:
     return runs.join(reached, ["file", "run"]).where("number >= entry").drop("run", "entry")
 
 
-def _rejoined(spark: SparkSession, folder: str, rows: DataFrame, records: DataFrame) -> DataFrame:
-    """Digests of the records whose payload was cut: their pieces are read again and put together."""
+def _contents(spark: SparkSession, folder: str, rows: DataFrame, records: DataFrame, wanted: Column) -> DataFrame:
+    """The header and payload of the ``wanted`` records: the archives are read again, and cut payloads put together."""
     order = Window.partitionBy("file").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     marks = rows.select("file", "at", "number").join(
-        records.select("file", "number", "digest", "length", F.lit(True).alias("real")), ["file", "number"], "left")
-    owner = F.last(F.when(F.col("real"), F.struct("number", "length", F.col("digest").isNull().alias("cut"))), True).over(order)
-    pieces = marks.select("file", "at", owner.alias("owner")).where("owner.cut")
+        records.select("file", "number", F.struct("number", "length", wanted.alias("wanted")).alias("record")), ["file", "number"], "left")
+    pieces = marks.select("file", "at", F.last("record", True).over(order).alias("owner")).where("owner.wanted")
     texts = _cuts(spark, folder).join(pieces, ["file", "at"])
     whole = texts.groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
     joined = F.array_join(F.transform("parts", lambda p: p["value"]), CUT)
     text = F.when(joined.startswith(MAGIC) & (F.col("owner.number") == 1), F.substring(joined, len(MAGIC) + 1, 2 ** 31 - 1)) \
         .otherwise(joined)
-    header = F.octet_length(F.substring_index(text, BLANK, 1))
-    payload = text.cast("binary").substr(header + len(BLANK) + 1, F.col("owner.length").cast("int"))
-    return whole.select("file", F.col("owner.number").alias("number"), F.sha1(payload).alias("whole_digest"))
+    header = F.substring_index(text, BLANK, 1)
+    payload = text.cast("binary").substr(F.octet_length(header) + len(BLANK) + 1, F.col("owner.length").cast("int"))
+    return whole.select("file", F.col("owner.number").alias("number"), header.alias("header"), payload.alias("payload"))
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the archives in ``folder``: page_id, payload_bytes, payload_digest, record_type, refers_to.
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """Every record of the archives in ``folder``, whoever wrote them.
 
-    Size and digest of a revisit are those of the record it refers to. What lies after a broken record can't be
-    reached and is left out.
+    Columns: record_id, record_type, url, refers_to (a record id), payload_bytes and payload_digest (SHA-1), and with
+    ``payloads`` also headers, an array of (name, value) in written order, and payload in bytes. A revisit has the
+    payload of the record it refers to; if that isn't here, its size, digest and payload are null. What lies after a
+    broken record can't be reached and is left out. An empty folder gives no rows.
     """
     rows = candidates(spark, folder).checkpoint()
     records = reachable(rows).checkpoint()
-    if not records.where(F.col("digest").isNull()).isEmpty():
-        records = records.join(_rejoined(spark, folder, rows, records), ["file", "number"], "left") \
-            .withColumn("digest", F.coalesce("digest", "whole_digest"))
-    found = records.select(F.col("page").cast("long").alias("page_id"), "length", "digest", "record_type",
-                           F.col("refers").cast("long").alias("refers_to"))
-    responses = found.where("record_type = 'response' and page_id is not null").groupBy(F.col("page_id").alias("source_id")) \
-        .agg(F.max(F.struct("length", "digest")).alias("source"))
-    columns = ["page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type",
-               "refers_to"]
-    again = found.where("refers_to is not null").drop("length", "digest") \
-        .join(responses, F.col("refers_to") == F.col("source_id"), "left").select("*", "source.*")
-    return found.where("refers_to is null").select(*columns).union(again.select(*columns))
+    place = ["file", "number"]
+    if payloads:
+        lines = F.split("header", "\r\n")
+        headers = F.transform(lines, lambda line: F.struct(
+            F.substring_index(line, ":", 1).alias("name"), F.ltrim(F.regexp_replace(line, "^[^:]*:", "")).alias("value")))
+        contents = _contents(spark, folder, rows, records, F.lit(True)).withColumn("headers", headers).drop("header")
+        records = records.join(contents, place).withColumn("digest", F.sha1("payload"))
+    elif not records.where(F.col("digest").isNull()).isEmpty():
+        cut = _contents(spark, folder, rows, records, F.col("digest").isNull())
+        records = records.join(cut.select(*place, F.sha1("payload").alias("whole")), place, "left") \
+            .withColumn("digest", F.coalesce("digest", "whole"))
+    own = ["record_id", "record_type", "url", "refers_to", *["headers"] * payloads]
+    content = {"length": "payload_bytes", "digest": "payload_digest"} | ({"payload": "payload"} if payloads else {})
+    sources = records.where("refers_to is null and record_id is not null").groupBy(F.col("record_id").alias("source_id")) \
+        .agg(F.max(F.struct(*content)).alias("source"))
+    again = records.where("refers_to is not null").select(*own) \
+        .join(sources, F.col("refers_to") == F.col("source_id"), "left")
+    return records.where("refers_to is null").select(*own, *[F.col(c).alias(name) for c, name in content.items()]) \
+        .union(again.select(*own, *[F.col(f"source.{c}").alias(name) for c, name in content.items()]))
 
 
 def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Archive all pages, read the archives back and list what each page's record holds."""
     folder = new_run_dir(spark, "archives")
     write_archives(spark.read.parquet(f"{tables}/pages.parquet"), folder)
-    return read_archives(spark, folder)
+
+    def page(record: str) -> Column:
+        return F.nullif(F.regexp_extract(record, r"^urn:page:(-?\d+)$", 1), F.lit("")).cast("long")
+
+    return read_archives(spark, folder, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

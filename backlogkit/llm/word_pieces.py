@@ -1,6 +1,6 @@
 """Encode texts into the pieces of a SentencePiece model, and decode them.
 
-A text is a row of marked words: runs of the space mark, each with the
+The model's own rules normalise a text first. It is then a row of marked words: runs of the space mark, each with the
 characters up to the next one. No piece reaches across, so every distinct word
 of a batch is encoded once. The words are sorted, which makes them a trie walked
 depth-first: the forward states of the letters a word shares with the one before
@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Distinct words whose pieces a worker remembers, and texts it encodes together.
-REMEMBERED, TOGETHER = 800_000, 1000
+#: Bytes of words and their pieces that a worker remembers, about; pairs of pieces; and texts it encodes together.
+REMEMBERED_BYTES, REMEMBERED_PAIRS, TOGETHER = 160 << 20, 400_000, 1000
+#: Bytes that a remembered word takes besides its letters and ids.
+OVERHEAD = 150
 
 
 def _packed(number: int) -> bytes:
@@ -42,8 +44,16 @@ class Pieces:
 
     def __init__(self, model_file: str):
         import sentencepiece
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        made = ModelProto.FromString(model.serialized_model_proto())
+        kind, rules = made.trainer_spec.model_type, made.normalizer_spec
+        if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or made.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError(f"{model_file}: only unigram and BPE models with leading space marks can be used")
+        self.prefixed = rules.add_dummy_prefix
+        plain = rules.name == "identity" and self.prefixed and not rules.remove_extra_whitespaces and rules.escape_whitespaces
+        self.normalised = (lambda t: MARK + t.replace(" ", MARK)) if plain else model.normalize
         self.ids, self.rank, self.bytes = {}, {}, {}
         self.texts: list[bytes] = []
         for i in range(model.get_piece_size()):
@@ -56,10 +66,11 @@ class Pieces:
             else:
                 self.ids[piece], self.rank[piece] = i, -model.get_score(i)
                 self.texts.append(piece.replace(MARK, " ").encode())
-        #: Unigram scores are logarithms of probabilities, merge ranks are whole numbers.
-        self.summed = any(rank % 1 for rank in self.rank.values())
+        self.summed = kind == TrainerSpec.UNIGRAM
+        self.unknown_id = model.unk_id()
         self.codes = {piece: _packed(i) for piece, i in self.ids.items()}
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         if self.summed:
             self.longest, self.unknown = max(map(len, self.rank)), max(self.rank.values()) + 10
             return
@@ -145,7 +156,7 @@ class Pieces:
                 path.append(path[end - len(best)] + self.packed(best))
             self.known[word] = path[-1]
             before = word
-        if len(apart) > REMEMBERED // 2:
+        if len(apart) > REMEMBERED_PAIRS:
             apart.clear()
 
     def encode_words_by_score(self, words: Iterable[str]) -> None:
@@ -167,23 +178,32 @@ class Pieces:
             before = word
 
     def packed(self, piece: str) -> bytes:
-        """The id of a piece as 32 bits; a character without a piece becomes the ids of its bytes."""
+        """The id of a piece as 32 bits; a character without a piece becomes the ids of its bytes, or the unknown id."""
         ids = self.codes.get(piece)
-        return ids if ids is not None else b"".join(_packed(self.bytes[b]) for b in piece.encode())
+        if ids is None:
+            ids = b"".join(_packed(self.bytes[b]) for b in piece.encode()) if self.bytes else _packed(self.unknown_id)
+        return ids
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Piece ids of each text. Null and empty texts have none."""
-        marked = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
+        marked = [MARKED_WORD.findall(self.normalised(t)) if t else [] for t in texts]
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         learn = self.encode_words_by_score if self.summed else self.encode_words
-        learn(set(chain.from_iterable(marked)) - self.known.keys())
+        new = set(chain.from_iterable(marked)) - self.known.keys()
+        learn(new)
+        self.known_bytes += sum(OVERHEAD + len(word) + len(self.known[word]) for word in new)
         for words in marked:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
+            if not self.bytes and len(ids):  # a run of unknown characters is one piece
+                unknown = ids == self.unknown_id
+                ids = ids[~(unknown & np.concatenate([[False], unknown[:-1]]))]
+            yield ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[self.prefixed:]
 
 
 @cache
