@@ -130,7 +130,8 @@ def can_match(text: Column) -> Column:
     """Whether a text holds what some rule needs: a name that stands alone, an SPDX tag, a verb that leads to a name, or
     the beginning of a sentence.
 
-    Plain searches for single words come first, as most texts hold none of them.
+    Plain searches for single words come first, as most texts hold none of them. Here all letters are folded, not only
+    A-Z: that is faster, and can only let more texts through.
     """
     names = [n for _, family, _ in FAMILIES for n in family.split("|")]
     marks, verbs = ["licen", "gpl", "spdx"], _VERBS.split("|")
@@ -148,7 +149,7 @@ def can_match(text: Column) -> Column:
         return (any_of(marks) | (any_of(sorted({p.split()[0] for p in pairs})) & small.rlike(spaced(pairs)))
                 | (any_of(verbs) & small.rlike(stated)))
 
-    return F.exists(F.array(F.translate(text, _CAPITALS, _SMALL)), holds)
+    return F.exists(F.array(F.lower(text)), holds)
 
 
 def signature_rules() -> tuple[list[tuple[str, str, str, int, float, bool]], list[str]]:
