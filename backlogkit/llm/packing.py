@@ -17,6 +17,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,12 @@ class Encoder:
         return np.array(self._plain.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
+@cache
+def encoder_of(folder: str) -> Encoder:
+    """The encoder of a tokenizer folder, loaded once per worker."""
+    return Encoder(folder)
+
+
 def cut_points(total: int, size: int) -> list[int]:
     """Starts of the pieces of ``total`` ids: full pieces at the end, the remainder first."""
     first = total % size or size
@@ -78,7 +85,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_T
     """One row per piece with its place in the document, length and token ids. Null texts are empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer_dir)
+        encode = encoder_of(tokenizer_dir)
         for batch in batches:
             columns: list[list] = [[], [], [], []]
             tokens = [np.empty(0, "<i4")]
