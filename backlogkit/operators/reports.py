@@ -144,8 +144,11 @@ def hold_duration(backlog: DataFrame, period: ReportPeriod, n: int, ascending: b
 
 
 def hold_breakdown(backlog: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Per hold reason, uncut: orders, share, started and mean hold days."""
-    stats = with_share(hold_stats(backlog, period))
+    """Per hold reason, uncut: orders, share, started and mean hold days.
+
+    The figures are stored before their total is taken, so the backlog is worked out once.
+    """
+    stats = with_share(hold_stats(backlog, period).checkpoint())
     return stats.select("hold_reason", "orders", "share", "started", "mean_days")
 
 

@@ -74,3 +74,7 @@ def test_hold_durations_match(spark_backlog, expected):
     for reason, days in sums.items():
         assert got[reason]["started"] == len(days)
         assert got[reason]["mean_days"] == pytest.approx(round(sum(days) / len(days), 1), abs=0.05 + 1e-9)
+
+
+def test_hold_breakdown_reads_the_backlog_once(spark_backlog):
+    assert spark_backlog.inputFiles() and not reports.hold_breakdown(spark_backlog, PERIOD).inputFiles()
