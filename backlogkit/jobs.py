client_drill_details: store the backlog before counting it

Symptom: client_drill_details shuffled six times its input and cleaned every feed line twice.
Evidence: On 0.05 GB (2.15 million lines, 3 executors of 2 cores) 300 MB were written to shuffles and 368 MB read; 68 MB of each came from a second build of the backlog, only for the count per client, and another 68 MB were read again to find the sort ranges.
Fix: The detail columns of the backlog are written once; the client report and the ranked details both read that table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1656 -> 1118 s, shuffle 2.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.78 GB, longest task 70 -> 59 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 8237 -> 5464 s, shuffle 19.71 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.86 GB, longest task 118 -> 110 s, peak JVM execution memory of a task 571 -> 369 MB; with hot keys, at 1 GB of input CPU 1621 -> 1148 s, shuffle 3.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.76 GB, longest task 69 -> 62 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -589,7 +589,8 @@ def localize_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_drill_details(spark: SparkSession, tables_dir: str, n: int = TOP_CLIENTS[0]) -> DataFrame:
-    backlog = _backlog(spark, tables_dir)
+    """Detail rows behind the client report. The backlog is stored before it is counted, so it is worked out once."""
+    backlog = _kept(dt_ops.detail_rows(_backlog(spark, tables_dir)), "backlog_details")
     return dt_ops.drill_details(backlog, rp.backlog_by(backlog, "client", min(n, TOP_CLIENTS[1])), "client")
 
 

@@ -191,3 +191,9 @@ def test_jobs_read_the_lines_once(spark, data_root):
     assert explained(jobs.reconcile_feeds(spark, tables)).count("order_lines.parquet") == 1
     for job in (jobs.held_orders, jobs.hold_details, jobs.filter_summary, jobs.facet_counts):  # from a table written once
         assert not any("order_lines" in file for file in job(spark, tables).inputFiles())
+
+
+def test_client_drill_details_counts_and_details_share_one_stored_backlog(spark, data_root, monkeypatch):
+    monkeypatch.setattr(jobs.dt_ops, "drill_details", lambda backlog, shown, dim: backlog.join(shown, dim))
+    files = jobs.client_drill_details(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and all("backlog_details" in file for file in files)
