client_drill_details: rank sorted rows without moving them again

Symptom: After the detail rows were sorted over all partitions, ranking them sent every row through another shuffle.
Evidence: On 0.05 GB (3 executors of 2 cores) the join that adds each partition's offset wrote and read 38 MB, to match 536,000 rows with one offset per partition.
Fix: The offsets are broadcast where the ranking has no groups; there is one row per partition then, however many rows there are. Rankings within groups still leave the join to Spark.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1656 -> 1118 s, shuffle 2.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.78 GB, longest task 70 -> 59 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 8237 -> 5464 s, shuffle 19.71 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.86 GB, longest task 118 -> 110 s, peak JVM execution memory of a task 571 -> 369 MB; with hot keys, at 1 GB of input CPU 1621 -> 1148 s, shuffle 3.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.76 GB, longest task 69 -> 62 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -37,7 +37,9 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     stats = rows.groupBy("_part", *within).agg(F.count("*").alias("_n"), F.min("_local").alias("_first"))
     before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = rows.join(offsets.select("_part", *within, "_offset", "_first"), ["_part", *within])
+    offsets = offsets.select("_part", *within, "_offset", "_first")
+    # Without groups there is one offset per partition, however many rows there are, so the rows needn't move again.
+    ranked = rows.join(offsets if within else F.broadcast(offsets), ["_part", *within])
     rank = F.col("_offset") + F.col("_local") - F.col("_first") + 1
     return ranked.withColumn(rank_col, rank.cast(rank_type)).drop("_part", "_local", "_offset", "_first")
 

@@ -193,6 +193,16 @@ def test_jobs_read_the_lines_once(spark, data_root):
         assert not any("order_lines" in file for file in job(spark, tables).inputFiles())
 
 
+def test_ranking_does_not_move_sorted_rows_again(spark):
+    rows = spark.range(1000).withColumn("wide", F.repeat(F.lit("x"), 100))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with rows too large to broadcast
+    try:
+        plan = explained(ordered_rank(rows, [F.col("id").desc()]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_client_drill_details_counts_and_details_share_one_stored_backlog(spark, data_root, monkeypatch):
     monkeypatch.setattr(jobs.dt_ops, "drill_details", lambda backlog, shown, dim: backlog.join(shown, dim))
     files = jobs.client_drill_details(spark, f"{data_root}/sf0.001").inputFiles()
