@@ -12,6 +12,9 @@ from backlogkit.operators.clean import TIME_COLUMNS
 #: The statuses that the feeds' codes stand for.
 STATUS_OF_CODE = {1: OPEN, 2: ON_HOLD, 3: CLOSED, 4: CANCELLED, 5: OTHER}
 
+#: Places that the hashes of repeated lines are dealt to. A table of all places takes some 60 MB of memory at most.
+HASH_PLACES = 1 << 20
+
 
 def is_written(text: Column) -> Column:
     """Whether a time was given at all: text that is neither blank nor one of the tokens for no value."""
@@ -19,22 +22,44 @@ def is_written(text: Column) -> Column:
     return written.isNotNull() & ~written.isin(*NULL_TOKENS)
 
 
+def _content(lines: DataFrame) -> list[Column]:
+    """All columns but the row key, as text."""
+    return [F.col(c).cast("string") for c in lines.columns if c != "row_key"]
+
+
 def content_digest(lines: DataFrame) -> Column:
-    """A digest of all columns but the row key, nulls told apart from empty text."""
-    values = [F.col(c).cast("string") for c in lines.columns if c != "row_key"]
-    return F.unhex(F.md5(F.concat(*[F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-"))
-                                    for v in values])))
+    """A digest of all columns but the row key, nulls told apart from empty text.
+
+    It is text, as Spark knows that to be never null. It would digest every line to look for nulls in binary digests.
+    """
+    return F.md5(F.concat(*[F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in _content(lines)]))
+
+
+def split_by_likeness(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``lines`` that may equal another one, and those that surely don't.
+
+    Only a short hash of each line is moved to tell. The hashes found more than once are broadcast by their place among
+    :data:`HASH_PLACES`, so that table stays small however many lines repeat. A shared place makes a line at most a candidate.
+    """
+    content_hash = F.xxhash64(*_content(lines))
+    places = lines.groupBy(content_hash.alias("content_hash")).agg(F.count("*").alias("copies")).where("copies > 1") \
+        .select(F.pmod("content_hash", F.lit(HASH_PLACES)).alias("shared_place")).distinct()
+    shares_place = F.pmod(content_hash, F.lit(HASH_PLACES)) == F.col("shared_place")
+    alike, single = (lines.join(F.broadcast(places), shares_place, how) for how in ("left_semi", "left_anti"))
+    return alike, single
 
 
 def with_faults(lines: DataFrame) -> DataFrame:
     """``lines`` with the names of their faults in ``faults``, sorted and joined by commas; empty for sound lines.
 
-    Of equal lines, all but the one with the smallest row key are ``repeated``. Equal lines are counted per task
-    before they are moved, and only those that do repeat are looked up again.
+    Of equal lines, all but the one with the smallest row key are ``repeated``. Lines that can't equal another stay where
+    they are read. The others are counted per task before they are moved, and only those that do repeat are looked up again.
     """
-    first = lines.groupBy(content_digest(lines).alias("content")).agg(F.min("row_key").alias("first_key"), F.count("*").alias("copies")) \
+    alike, single = split_by_likeness(lines)
+    first = alike.groupBy(content_digest(lines).alias("content")).agg(F.min("row_key").alias("first_key"), F.count("*").alias("copies")) \
         .where("copies > 1").select("content", "first_key")
-    rows = lines.withColumn("content", content_digest(lines)).join(first, "content", "left")
+    rows = alike.withColumn("content", content_digest(lines)).join(first, "content", "left").drop("content") \
+        .unionByName(single.withColumn("first_key", F.lit(None).cast("string")))
     timed = with_parsed_times(rows, TIME_COLUMNS)
     meant = F.element_at(F.create_map(*[F.lit(x) for pair in STATUS_OF_CODE.items() for x in pair]), F.col("codigo_situacao"))
     unreadable = F.lit(False)

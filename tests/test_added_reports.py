@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from backlogkit import jobs
-from backlogkit.operators import offices
+from backlogkit.config import ROLE_COLUMNS
+from backlogkit.operators import offices, quarantine
 from backlogkit.params import FacetFilters
 from tests import plain_model as plain
 from tests import plain_payloads
@@ -180,6 +182,39 @@ def test_faulty_lines_are_set_apart(spark, tables):
     assert table(jobs.quarantine_lines(spark, tables)) == sorted(want, key=repr)
 
 
+LINE_COLUMNS = ("row_key", "source", *ROLE_COLUMNS)
+
+
+def made_up_line(row_key, **values):
+    return tuple({"row_key": row_key, "source": "A", **values}.get(c) for c in LINE_COLUMNS)
+
+
+def repeated_keys(spark, lines):
+    rows = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in LINE_COLUMNS)).withColumn("codigo_situacao", F.lit(None).cast("int"))
+    found = quarantine.with_faults(rows).collect()
+    assert len(found) == len(lines)
+    return sorted(r["row_key"] for r in found if "repeated" in r["faults"])
+
+
+def test_only_equal_lines_are_repeated(spark, monkeypatch):
+    lines = [made_up_line("1", os="7"), made_up_line("2", requisicao="7"), made_up_line("3", os="7", requisicao=""),  # alike, not equal
+             made_up_line("6", os="8"), made_up_line("5", os="8"), made_up_line("4", os="8"), made_up_line("4", os="8"),
+             made_up_line("8"), made_up_line("9"), made_up_line("7", os="9")]
+    assert repeated_keys(spark, lines) == ["5", "6", "9"]
+    monkeypatch.setattr(quarantine, "HASH_PLACES", 1)  # every line shares its place with a repeated one
+    assert repeated_keys(spark, lines) == ["5", "6", "9"]
+
+
+def test_lines_without_an_equal_stay_where_they_are_read(spark):
+    ids = spark.range(0, 4000, 1, 4)
+    lines = ids.select(F.col("id").cast("string").alias("row_key"), F.lit("A").alias("source"), F.lit(1).alias("codigo_situacao"), *[
+        (F.greatest("id", F.lit(1)).cast("string") if c == "os" else F.lit("")).alias(c) for c in ROLE_COLUMNS])  # the first two are equal
+    checked = quarantine.with_faults(lines).select(F.spark_partition_id().alias("task"), F.expr("int(row_key) div 1000").alias("read_by"), "faults")
+    assert checked.where("faults like '%repeated%'").count() == 1
+    tasks = checked.groupBy("task", "read_by").count().collect()
+    assert sum(r["count"] for r in tasks) == 4000 and sum(r["count"] > 900 for r in tasks) == 4
+
+
 def test_late_responses(spark, tables):
     hours = defaultdict(list)
     for (_, source, _), r in plain_payloads.attempts(tables).items():
