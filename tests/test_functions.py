@@ -6,6 +6,7 @@ Office names, equipment texts and times below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from backlogkit.functions import (
     scrub_null_token,
     with_parsed_times,
 )
+from backlogkit.functions.text import WHITESPACE_CHARS, clean_equipment_sql
+from tests import plain_model as plain
 
 TIMES = [
     ("1741168800000", dt.datetime(2025, 3, 5, 10, 0)),
@@ -81,6 +84,20 @@ def test_clean_equipment(spark, text, folded):
     assert row["e"] == folded
 
 
+def test_equipment_with_any_white_space_and_accents(spark):
+    chance = random.Random(7)
+    characters = [*WHITESPACE_CHARS, *map(chr, range(0x80, 0x180)), *"aB1(-½Ⅷ漢\u0301\u200bßœ"]
+    texts = ["".join(chance.choices(characters, k=chance.randrange(9))) for _ in range(20_000)]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select("v", clean_equipment("v").alias("e")).collect()
+    assert [r for r in rows if r["e"] != plain.clean_equipment(r["v"])] == []
+
+
+def test_equipment_is_searched_with_ascii_patterns_only():
+    # Texts are plain ASCII by then, and Java matches a class with wider characters several times slower.
+    assert "\\u2003" in WHITESPACE_CHARS.encode("ascii", "backslashreplace").decode()
+    assert "u2003" not in clean_equipment_sql("v")
+
+
 @pytest.mark.parametrize("text, status", [
     ("Reaberta", "ABERTA"), ("Não resolvida", "FECHADA"), ("Pendência", "OUTROS"),
     ("Aberta e cancelada", "ABERTA"), ("Cancelamento", "OUTROS"), (None, "OUTROS"),
